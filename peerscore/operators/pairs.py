@@ -260,12 +260,12 @@ def resolved_matches(matches: DataFrame) -> DataFrame:
 
     Equivalent to ``resolve_retakes(mirror_pairs(matches))`` but aggregates the
     undirected pairs of people first, then mirrors, so the shuffle carries half
-    the rows.
+    the rows. The winning match's ``left_key`` and ``right_key`` are kept.
     """
     lo = F.least("left_user", "right_user")
     hi = F.greatest("left_user", "right_user")
     people = matches.groupBy(*COHORT, lo.alias("_a"), hi.alias("_b")).agg(
-        F.max_by("similarity", F.struct("left_key", "right_key")).alias("similarity")
+        F.max_by(F.struct("similarity", "left_key", "right_key"), F.struct("left_key", "right_key")).alias("_w")
     )
     both = F.explode(
         F.array(
@@ -273,6 +273,6 @@ def resolved_matches(matches: DataFrame) -> DataFrame:
             F.struct(F.col("_b").alias("user_id"), F.col("_a").alias("other_user_id")),
         )
     )
-    return people.select(*COHORT, both.alias("_d"), "similarity").select(
-        *COHORT, "_d.user_id", "_d.other_user_id", "similarity"
+    return people.select(*COHORT, both.alias("_d"), "_w").select(
+        *COHORT, "_d.user_id", "_d.other_user_id", "_w.similarity", "_w.left_key", "_w.right_key"
     )
