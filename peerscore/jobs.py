@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from peerscore.config import COHORT, DEFAULT, SimilarityConfig
 from peerscore.operators import attempts as att
-from peerscore.operators import cohorts, graph, pairs, reports, results
+from peerscore.operators import cohorts, graph, pairs, profiles, reports, results
 from peerscore.operators import store as store_ops
 from peerscore.plans import similarity, sweep
 from peerscore.session import cut_lineage, scratch_path
@@ -316,18 +316,19 @@ def incremental_cross_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     return results.format_results(hits)
 
 
+def _arrivals(base_dir: str) -> str:
+    """Glob of assessment files arriving in ``base_dir`` (the table file and any later ones)."""
+    return f"{base_dir.rstrip('/')}/assessments*.parquet"
+
+
 def streaming_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main job kept current from a stream of attempts."""
-    return stream_sim.run_similarity_stream(
-        spark, f"{base_dir.rstrip('/')}/assessments.parquet", scratch_path(spark, "stream-similarity")
-    )
+    return stream_sim.run_similarity_stream(spark, _arrivals(base_dir), scratch_path(spark, "stream-similarity"))
 
 
 def streaming_daily_loads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Loaded attempts per day from a stream, late rows within 30 days counted."""
-    return daily_loads.run_daily_loads_stream(
-        spark, f"{base_dir.rstrip('/')}/assessments.parquet", scratch_path(spark, "stream-daily")
-    )
+    return daily_loads.run_daily_loads_stream(spark, _arrivals(base_dir), scratch_path(spark, "stream-daily"))
 
 
 def threshold_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -538,3 +539,19 @@ def approx_match_count(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("eligible").cast("bigint"),
         F.coalesce("estimated_pairs", F.lit(0)).cast("bigint").alias("estimated_pairs"),
     )
+
+
+def score_profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four typical score profiles per test, and each eligible attempt's nearest one."""
+    return profiles.score_profile_clusters(_qualified(spark, base_dir), k=4)
+
+
+def approx_similar_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Most similar pairs, fast: the grid-blocked join, which here misses no match.
+
+    Blocking on three leading dimensions prunes more candidates than the
+    default; the gap and similarity rules are still applied to every
+    candidate, so every returned row is a true match and none is missed.
+    """
+    cfg = DEFAULT.with_(block_dims=3)
+    return pairs.similar_pairs(_qualified(spark, base_dir, cfg), cfg)
