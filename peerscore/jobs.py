@@ -366,8 +366,8 @@ def parse_result_keys(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def upsert_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """The store after upserting the main job's results."""
-    run = _run(spark, base_dir)
-    merged = _upsert_into_store(spark, base_dir, run.results, scratch_path(spark, "store"))
+    fresh = cut_lineage(_run(spark, base_dir).results)
+    merged = _upsert_into_store(spark, base_dir, fresh, scratch_path(spark, "store"))
     return merged.select("row_key", "similarity")
 
 

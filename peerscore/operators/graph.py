@@ -18,7 +18,9 @@ from peerscore.session import cut_lineage
 
 def match_components(results: DataFrame, max_rounds: int = 64) -> DataFrame:
     """One row per matched person: the smallest id of its component and the component size."""
-    edges = results.select(*COHORT, F.col("user_id").alias("src"), F.col("other_user_id").alias("dst"))
+    edges = cut_lineage(
+        results.select(*COHORT, F.col("user_id").alias("src"), F.col("other_user_id").alias("dst"))
+    )
     labels = cut_lineage(edges.select(*COHORT, F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         sent = (
@@ -27,17 +29,16 @@ def match_components(results: DataFrame, max_rounds: int = 64) -> DataFrame:
             .agg(F.min("label").alias("seen"))
         )
         stepped = labels.join(sent, [*COHORT, "node"], "left").select(
-            *COHORT, "node", F.least("label", F.coalesce("seen", "label")).alias("label")
+            *COHORT, "node", F.col("label").alias("old"), F.least("label", F.coalesce("seen", "label")).alias("label")
         )
         parent = stepped.select(*COHORT, F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, [*COHORT, "label"], "left").select(
-            *COHORT, "node", F.least("label", F.coalesce("grand", "label")).alias("label"), F.col("label").alias("_before")
+        jumped = cut_lineage(
+            stepped.join(parent, [*COHORT, "label"], "left").select(
+                *COHORT, "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
+            )
         )
-        jumped = cut_lineage(jumped)
-        old = labels.withColumnRenamed("label", "_old")
-        changed = jumped.join(old, [*COHORT, "node"]).where(F.col("label") != F.col("_old")).limit(1).count()
         labels = jumped.select(*COHORT, "node", "label")
-        if changed == 0:
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             break
     else:
         raise RuntimeError("components did not converge; raise max_rounds")

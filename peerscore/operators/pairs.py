@@ -183,9 +183,28 @@ def similarity_of(distance: Column, decay: float) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.lit(decay) * distance) * F.lit(100.0)
 
 
+#: Leading positions checked by the code-generated prefilter of the gap test.
+PREFILTER_POSITIONS = 8
+
+
+def gap_prefilter(left: Column, right: Column, max_gap: float, positions: int = PREFILTER_POSITIONS) -> Column:
+    """Necessary condition of the gap test on the first positions, in plain expressions.
+
+    Cheap comparisons run in generated code and discard most candidates
+    before the array fold, which is interpreted. A position the left vector
+    lacks imposes nothing, as in the full test.
+    """
+    cond = F.lit(True)
+    for i in range(positions):
+        diff = F.get(left, i) - F.coalesce(F.get(right, i), F.lit(0.0))
+        cond = cond & ((F.size(left) <= i) | (F.abs(diff) <= F.lit(max_gap)))
+    return cond
+
+
 def score_pairs(pairs: DataFrame, cfg: SimilarityConfig = DEFAULT, max_gap: float | None = None) -> DataFrame:
     """Add ``distance`` and ``similarity`` to pairs passing the gap test; drop the others."""
     gap = cfg.max_gap if max_gap is None else max_gap
+    pairs = pairs.where(gap_prefilter(F.col("left_scores"), F.col("right_scores"), gap))
     fused = pairs.select(
         "*", F.explode(F.array(gap_sum_squares(F.col("left_scores"), F.col("right_scores"), gap))).alias("_ss")
     )
@@ -223,6 +242,7 @@ def exclude_same_user(pairs: DataFrame) -> DataFrame:
 def filter_max_gap(qualified: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     """Pairs of different people within ``max_gap`` on every dimension, with the largest gap."""
     pairs = exclude_same_user(candidate_pairs(qualified, cfg))
+    pairs = pairs.where(gap_prefilter(F.col("left_scores"), F.col("right_scores"), cfg.max_gap))
     diffs = F.transform(gap_diffs(F.col("left_scores"), F.col("right_scores")), lambda x: F.abs(x))
     with_max = pairs.select("*", F.explode(F.array(F.array_max(diffs))).alias("max_diff"))
     return with_max.where(F.col("max_diff") <= F.lit(cfg.max_gap)).select(

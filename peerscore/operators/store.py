@@ -76,9 +76,8 @@ def lookup_results(current: DataFrame, lookups: DataFrame, cfg: SimilarityConfig
     with a residual filter that would pair every request with a whole tenant.
     """
     k = parse_result_key(F.col("row_key"))
-    stored = current.where(k["fields"] >= 5).select(
+    stored = current.select(
         "row_key",
-        k["salt"].alias("salt"),
         k["tenant_id"].alias("tenant_id"),
         k["test_id"].alias("test_id"),
         k["user_id"].alias("user_id"),

@@ -49,7 +49,8 @@ def sweep_histogram(attempts: DataFrame, grid: DataFrame, cfg: SimilarityConfig
     facts = cohorts.cohort_facts(attempts, loose)
     qualified = cohorts.qualify(attempts, loose, facts)
     cand = pairs.candidate_pairs(qualified, loose, carry=("cohort_min_dims",)).where(
-        F.col("left_user") != F.col("right_user")
+        (F.col("left_user") != F.col("right_user"))
+        & pairs.gap_prefilter(F.col("left_scores"), F.col("right_scores"), loose.max_gap)
     )
     diffs = pairs.gap_diffs(F.col("left_scores"), F.col("right_scores"))
     scored = cand.select(
