@@ -119,21 +119,24 @@ def project_identity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assemble_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered score vector of each attempt."""
-    return att.assemble_scores(spread(_assessments(spark, base_dir)))
+    return _attempts(spark, base_dir).select("source_key", "scores", "n_dims")
 
 
 def attempt_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score count and mean of each attempt."""
-    return att.attempt_stats(spread(_assessments(spark, base_dir)))
+    return _attempts(spark, base_dir).select("source_key", "n_dims", "mean_score")
 
 
 def validate_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected rows with their reason; also quarantined to their own table.
 
-    The quarantine is written partitioned by reason, and its per-reason
-    counts are observed while writing.
+    The quarantine is written partitioned by reason; per-reason counts are
+    available from :func:`peerscore.operators.attempts.reason_counts`.
     """
-    rejected = att.validate_assessments(spread(_assessments(spark, base_dir)))
+    parsed = _parsed(spark, base_dir)
+    rejected = parsed.where(F.col("reason").isNotNull()).select(
+        F.col("source_key").alias("row_key"), "reason", "bad_column", "bad_value"
+    )
     path = scratch_path(spark, "quarantine")
     rejected.write.partitionBy("reason").parquet(path)
     back = spark.read.parquet(path)
@@ -193,7 +196,7 @@ def filter_max_gap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _gap_pairs(spark: SparkSession, base_dir: str, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
-    cand = pairs.exclude_same_user(pairs.candidate_pairs(_qualified(spark, base_dir, cfg), cfg))
+    cand = pairs.candidate_pairs(_qualified(spark, base_dir, cfg), cfg, different_users=True)
     return pairs.score_pairs(cand, cfg)
 
 

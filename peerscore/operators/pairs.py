@@ -82,6 +82,7 @@ def candidate_pairs(
     blocking: bool = True,
     block_min_dims: int | None = None,
     carry: tuple[str, ...] = (),
+    different_users: bool = False,
 ) -> DataFrame:
     """Unordered pairs of distinct qualified attempts of one cohort.
 
@@ -90,7 +91,9 @@ def candidate_pairs(
     those that can pass the gap test at ``max_gap`` (a superset of the pairs
     that do); without it, every pair. ``left`` is the smaller row key.
     Output: the pair columns, ``left_scores``, ``right_scores``, and for each
-    name in ``carry`` a ``left_``/``right_`` copy.
+    name in ``carry`` a ``left_``/``right_`` copy. With ``different_users``
+    pairs of one person are rejected inside the join, so a cohort full of one
+    person's re-loaded copies never materialises their pairs.
     """
     gap = cfg.max_gap if max_gap is None else max_gap
     k = block_dims_for(cfg, gap, block_min_dims) if blocking else 0
@@ -140,9 +143,12 @@ def candidate_pairs(
         every_tile.alias("_ti"),
         tile_of.alias("_tj"),
     )
-    joined = left.join(right, [*COHORT, *cell_cols, "_ti", "_tj"]).where(
-        (F.col("l_key") < F.col("r_key")) | (F.col("_shifted") & (F.col("l_key") != F.col("r_key")))
-    )
+    keys = [*COHORT, *cell_cols, "_ti", "_tj"]
+    cond = [left[c] == right[c] for c in keys]
+    cond.append((left["l_key"] < right["r_key"]) | (left["_shifted"] & (left["l_key"] != right["r_key"])))
+    if different_users:
+        cond.append(left["l_user"] != right["r_user"])
+    joined = left.join(right, cond).select(*[left[c] for c in COHORT], *[c for c in left.columns if c not in COHORT and c not in keys], *[right[c] for c in right.columns if c not in keys])
     swap = F.col("l_key") > F.col("r_key")
 
     def pick(a: str, b: str) -> tuple[Column, Column]:
@@ -223,7 +229,7 @@ def keep_similar(scored: DataFrame, min_similarity: float) -> DataFrame:
 
 def similar_pairs(qualified: DataFrame, cfg: SimilarityConfig = DEFAULT, carry: tuple[str, ...] = ()) -> DataFrame:
     """Matching pairs of different people, scored; one row per unordered attempt pair."""
-    pairs = candidate_pairs(qualified, cfg, carry=carry).where(F.col("left_user") != F.col("right_user"))
+    pairs = candidate_pairs(qualified, cfg, carry=carry, different_users=True)
     return keep_similar(score_pairs(pairs, cfg), cfg.min_similarity).select(
         *PAIR_COLUMNS, *[f"{s}_{c}" for c in carry for s in ("left", "right")], "distance", "similarity"
     )
@@ -241,7 +247,7 @@ def exclude_same_user(pairs: DataFrame) -> DataFrame:
 
 def filter_max_gap(qualified: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     """Pairs of different people within ``max_gap`` on every dimension, with the largest gap."""
-    pairs = exclude_same_user(candidate_pairs(qualified, cfg))
+    pairs = candidate_pairs(qualified, cfg, different_users=True)
     pairs = pairs.where(gap_prefilter(F.col("left_scores"), F.col("right_scores"), cfg.max_gap))
     diffs = F.transform(gap_diffs(F.col("left_scores"), F.col("right_scores")), lambda x: F.abs(x))
     with_max = pairs.select("*", F.explode(F.array(F.array_max(diffs))).alias("max_diff"))

@@ -35,12 +35,14 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/peerscore/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and cut its lineage.
+def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Materialise ``df`` as a Parquet table in the shared checkpoint folder and read it back.
 
-    Used before overwriting a location the plan reads from, and between rounds
-    of iterative jobs, so that a lost executor never forces a recompute from
-    the start.
+    Used before overwriting a location the plan reads from, between rounds of
+    iterative jobs, and for intermediate tables read by several consumers.
+    The copy is columnar and compressed, so re-reading it is cheaper than
+    recomputing or re-parsing the source, and it survives executor loss.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
