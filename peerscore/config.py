@@ -1,4 +1,4 @@
-"""Parameters of the similarity job, with the defaults of the original batch job."""
+"""Parameters of the similarity job and their defaults."""
 
 from __future__ import annotations
 

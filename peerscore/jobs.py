@@ -51,7 +51,7 @@ def _attempts(spark: SparkSession, base_dir: str, cfg: SimilarityConfig = DEFAUL
 
 
 def _run(spark: SparkSession, base_dir: str, cfg: SimilarityConfig = DEFAULT) -> similarity.SimilarityRun:
-    return similarity.run_on_parsed(_parsed(spark, base_dir, cfg), cfg)
+    return similarity.run(_assessments(spark, base_dir), cfg)
 
 
 def _current_store(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -278,12 +278,17 @@ def _upsert_into_store(
 def find_similar_people(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main job: similar people per tenant and test, upserted into the store.
 
-    Rejected rows are quarantined, the results are written partitioned by
-    salt, and then upserted by key into a store seeded with the stored
-    versions. Returns the written results.
+    Rejected rows are quarantined with their reason and counted per reason
+    (observed while parsing, no extra pass); the results are written
+    partitioned by salt, then upserted by key into a store seeded with the
+    stored versions. Returns the written results.
     """
     run = _run(spark, base_dir)
     run.rejected.write.partitionBy("reason").parquet(scratch_path(spark, "rejected"))
+    counts = run.rejection_counts
+    spark.createDataFrame([tuple(counts.values())], ", ".join(f"{k} bigint" for k in counts)).write.parquet(
+        scratch_path(spark, "rejection-counts")
+    )
     written = _write_results(spark, run.results, "results")
     _upsert_into_store(spark, base_dir, written, scratch_path(spark, "store"))
     return written

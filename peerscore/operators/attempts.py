@@ -91,6 +91,11 @@ def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     first_bad = nary("least", [f"CASE WHEN _r{i} != '' AND _v{i} IS NULL THEN {i + 1} END" for i in range(n)])
     last_filled = nary("greatest", [f"CASE WHEN _r{i} != '' THEN {i + 1} END" for i in range(n)])
     first_empty = nary("least", [f"CASE WHEN _r{i} = '' THEN {i + 1} END" for i in range(n)])
+    bad = f"least({first_bad}, CASE WHEN {first_empty} < {last_filled} THEN {first_empty} END)"
+    names = "array(" + ", ".join("'" + c.replace("'", "\\'") + "'" for c in cols) + ")"
+    raws = f"array({', '.join(f'_r{i}' for i in range(n))})"
+    # The offending cell is looked up only for rejected rows, so good rows
+    # never build the arrays of names and raw texts.
     checked = staged.selectExpr(
         "source_key",
         "tenant_id",
@@ -99,12 +104,11 @@ def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
         "_tenant",
         "_user",
         f"array_compact(array({', '.join(f'_v{i}' for i in range(n))})) AS scores",
-        f"least({first_bad}, CASE WHEN {first_empty} < {last_filled} THEN {first_empty} END) AS _bad_idx",
-        f"array({', '.join(f'_r{i}' for i in range(n))}) AS _raw",
-        "array(" + ", ".join("'" + c.replace("'", "\\'") + "'" for c in cols) + ") AS _names",
+        f"{bad} AS _bad_idx",
+        f"CASE WHEN ({bad}) IS NOT NULL THEN element_at({names}, {bad}) END AS _bad_column",
+        f"CASE WHEN ({bad}) IS NOT NULL THEN element_at({raws}, {bad}) END AS _bad_value",
     )
-    bad_idx = F.col("_bad_idx")
-    return _finish(checked, cfg, bad_idx, F.element_at("_names", bad_idx), F.element_at("_raw", bad_idx))
+    return _finish(checked, cfg, F.col("_bad_idx"), F.col("_bad_column"), F.col("_bad_value"))
 
 
 def _parse_raw_list(staged: DataFrame, raw_list) -> DataFrame:

@@ -148,7 +148,15 @@ def candidate_pairs(
     cond.append((left["l_key"] < right["r_key"]) | (left["_shifted"] & (left["l_key"] != right["r_key"])))
     if different_users:
         cond.append(left["l_user"] != right["r_user"])
-    joined = left.join(right, cond).select(*[left[c] for c in COHORT], *[c for c in left.columns if c not in COHORT and c not in keys], *[right[c] for c in right.columns if c not in keys])
+    if k:
+        # Every attempt has at least min_dims scores, so on those positions the
+        # gap test is symmetric and rejects candidates inside the join, in
+        # generated code, before any output row or array fold.
+        for i in range(min(PREFILTER_POSITIONS, block_min_dims if block_min_dims is not None else cfg.min_dims)):
+            cond.append(F.abs(F.get(left["l_scores"], i) - F.get(right["r_scores"], i)) <= F.lit(gap))
+    # Both sides grow with the data (one is replicated to neighbour cells and
+    # tiles), so they are never broadcast: a sort-merge join spills if needed.
+    joined = left.hint("merge").join(right, cond).select(*[left[c] for c in COHORT], *[c for c in left.columns if c not in COHORT and c not in keys], *[right[c] for c in right.columns if c not in keys])
     swap = F.col("l_key") > F.col("r_key")
 
     def pick(a: str, b: str) -> tuple[Column, Column]:
@@ -189,28 +197,13 @@ def similarity_of(distance: Column, decay: float) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.lit(decay) * distance) * F.lit(100.0)
 
 
-#: Leading positions checked by the code-generated prefilter of the gap test.
+#: Leading positions on which the gap test also runs inside the join condition.
 PREFILTER_POSITIONS = 8
 
 
-def gap_prefilter(left: Column, right: Column, max_gap: float, positions: int = PREFILTER_POSITIONS) -> Column:
-    """Necessary condition of the gap test on the first positions, in plain expressions.
-
-    Cheap comparisons run in generated code and discard most candidates
-    before the array fold, which is interpreted. A position the left vector
-    lacks imposes nothing, as in the full test.
-    """
-    cond = F.lit(True)
-    for i in range(positions):
-        diff = F.get(left, i) - F.coalesce(F.get(right, i), F.lit(0.0))
-        cond = cond & ((F.size(left) <= i) | (F.abs(diff) <= F.lit(max_gap)))
-    return cond
-
-
 def score_pairs(pairs: DataFrame, cfg: SimilarityConfig = DEFAULT, max_gap: float | None = None) -> DataFrame:
     """Add ``distance`` and ``similarity`` to pairs passing the gap test; drop the others."""
     gap = cfg.max_gap if max_gap is None else max_gap
-    pairs = pairs.where(gap_prefilter(F.col("left_scores"), F.col("right_scores"), gap))
     fused = pairs.select(
         "*", F.explode(F.array(gap_sum_squares(F.col("left_scores"), F.col("right_scores"), gap))).alias("_ss")
     )
@@ -248,7 +241,6 @@ def exclude_same_user(pairs: DataFrame) -> DataFrame:
 def filter_max_gap(qualified: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     """Pairs of different people within ``max_gap`` on every dimension, with the largest gap."""
     pairs = candidate_pairs(qualified, cfg, different_users=True)
-    pairs = pairs.where(gap_prefilter(F.col("left_scores"), F.col("right_scores"), cfg.max_gap))
     diffs = F.transform(gap_diffs(F.col("left_scores"), F.col("right_scores")), lambda x: F.abs(x))
     with_max = pairs.select("*", F.explode(F.array(F.array_max(diffs))).alias("max_diff"))
     return with_max.where(F.col("max_diff") <= F.lit(cfg.max_gap)).select(

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from peerscore.config import DEFAULT, SimilarityConfig
@@ -29,6 +29,12 @@ class SimilarityRun:
     qualified: DataFrame
     matches: DataFrame
     results: DataFrame
+    observation: Observation | None = None
+
+    @property
+    def rejection_counts(self) -> dict[str, int]:
+        """Rows set aside per reason, observed while the parsed rows were written."""
+        return dict(self.observation.get) if self.observation is not None else {}
 
     @property
     def rejected(self) -> DataFrame:
@@ -38,13 +44,29 @@ class SimilarityRun:
         )
 
 
-def run_on_parsed(parsed: DataFrame, cfg: SimilarityConfig = DEFAULT) -> SimilarityRun:
+def run_on_parsed(
+    parsed: DataFrame, cfg: SimilarityConfig = DEFAULT, observation: Observation | None = None
+) -> SimilarityRun:
     """Run the job on rows already parsed by :mod:`peerscore.operators.attempts`."""
     good = att.good_attempts(parsed)
     qualified = cohorts.qualify(good, cfg)
     matches = pairs.similar_pairs(qualified, cfg)
     resolved = pairs.resolved_matches(matches)
-    return SimilarityRun(parsed, good, qualified, matches, results.format_results(resolved, cfg))
+    return SimilarityRun(parsed, good, qualified, matches, results.format_results(resolved, cfg), observation)
+
+
+def observe_rejections(parsed: DataFrame) -> tuple[DataFrame, Observation]:
+    """Attach counters of rejected rows per reason, filled by the next action."""
+    obs = Observation("rejections")
+    reason = F.col("reason")
+    counted = parsed.observe(
+        obs,
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(reason == att.REASON_NO_TENANT).alias(att.REASON_NO_TENANT),
+        F.count_if(reason == att.REASON_NO_USER).alias(att.REASON_NO_USER),
+        F.count_if(reason == att.REASON_BAD_SCORE).alias(att.REASON_BAD_SCORE),
+    )
+    return counted, obs
 
 
 def run(assessments: DataFrame, cfg: SimilarityConfig = DEFAULT, materialize: bool = True) -> SimilarityRun:
@@ -56,9 +78,11 @@ def run(assessments: DataFrame, cfg: SimilarityConfig = DEFAULT, materialize: bo
     source again, and a lost executor never re-reads the source.
     """
     parsed = att.parse_wide(spread(assessments), cfg)
+    obs = None
     if materialize:
-        parsed = cut_lineage(parsed)
-    return run_on_parsed(parsed, cfg)
+        parsed, obs = observe_rejections(parsed)
+        parsed = cut_lineage(parsed, "parsed")
+    return run_on_parsed(parsed, cfg, obs)
 
 
 def find_similar(assessments: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:

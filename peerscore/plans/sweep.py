@@ -48,9 +48,7 @@ def sweep_histogram(attempts: DataFrame, grid: DataFrame, cfg: SimilarityConfig
     loose = cfg.with_(max_gap=max(gaps), min_similarity=min(sims), min_dims=min(dims))
     facts = cohorts.cohort_facts(attempts, loose)
     qualified = cohorts.qualify(attempts, loose, facts)
-    cand = pairs.candidate_pairs(qualified, loose, carry=("cohort_min_dims",), different_users=True).where(
-        pairs.gap_prefilter(F.col("left_scores"), F.col("right_scores"), loose.max_gap)
-    )
+    cand = pairs.candidate_pairs(qualified, loose, carry=("cohort_min_dims",), different_users=True)
     diffs = pairs.gap_diffs(F.col("left_scores"), F.col("right_scores"))
     scored = cand.select(
         *COHORT,

@@ -1,4 +1,7 @@
-"""Small wide assessment tables built inside the tests."""
+"""Small wide assessment tables built inside the tests.
+
+All tenants, tests, user ids and scores in the tests are made up.
+"""
 
 from pyspark.sql import types as T
 

@@ -1,4 +1,7 @@
-"""Hand-built single-cohort cases at the edges of every rule of the job."""
+"""Hand-built single-cohort cases at the edges of every rule of the job.
+
+The ids and scores are made up for the tests.
+"""
 
 import math
 

@@ -1,4 +1,4 @@
-"""Round trips through the salt-partitioned result store."""
+"""Round trips through the salt-partitioned result store (keys and labels made up)."""
 
 import datetime as dt
 
