@@ -563,3 +563,9 @@ def approx_similar_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     cfg = DEFAULT.with_(block_dims=3)
     return pairs.similar_pairs(_qualified(spark, base_dir, cfg), cfg)
+
+
+def rejection_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows the main job sets aside, per reason (no tenant, no user, unreadable score)."""
+    parsed = _parsed(spark, base_dir)
+    return att.reason_counts(parsed.where(F.col("reason").isNotNull()))

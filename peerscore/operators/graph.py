@@ -9,7 +9,7 @@ the plan stays small and a lost executor only repeats one round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from peerscore.config import COHORT
@@ -32,13 +32,14 @@ def match_components(results: DataFrame, max_rounds: int = 64) -> DataFrame:
             *COHORT, "node", F.col("label").alias("old"), F.least("label", F.coalesce("seen", "label")).alias("label")
         )
         parent = stepped.select(*COHORT, F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = cut_lineage(
-            stepped.join(parent, [*COHORT, "label"], "left").select(
-                *COHORT, "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
-            )
+        jumped = stepped.join(parent, [*COHORT, "label"], "left").select(
+            *COHORT, "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
         )
+        # Changed labels are counted while the round is checkpointed, not in a second pass.
+        watch = Observation("round")
+        jumped = cut_lineage(jumped.observe(watch, F.count_if(F.col("label") != F.col("old")).alias("changed")))
         labels = jumped.select(*COHORT, "node", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
+        if watch.get["changed"] == 0:
             break
     else:
         raise RuntimeError("components did not converge; raise max_rounds")
