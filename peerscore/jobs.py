@@ -421,7 +421,10 @@ def replace_cohort_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """The store with every recomputed cohort holding exactly its new matches."""
     run = _run(spark, base_dir)
     recomputed = run.attempts.select(*COHORT).distinct()
-    return store_ops.replace_cohort_results(_current_store(spark, base_dir), run.results, recomputed)
+    refreshed = store_ops.replace_cohort_results(_current_store(spark, base_dir), run.results, recomputed, RUN_VERSION)
+    path = scratch_path(spark, "refreshed-store")
+    store_io.write_store(refreshed, path)
+    return store_io.read_store(spark, path).select("row_key", "similarity")
 
 
 def tenant_results(spark: SparkSession, base_dir: str) -> DataFrame:

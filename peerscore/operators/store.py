@@ -164,14 +164,24 @@ def store_diff(current: DataFrame, new_results: DataFrame) -> DataFrame:
     return j.select("row_key", status.alias("status"), "old_similarity", "new_similarity")
 
 
-def replace_cohort_results(current: DataFrame, new_results: DataFrame, recomputed: DataFrame) -> DataFrame:
+def replace_cohort_results(
+    current: DataFrame, new_results: DataFrame, recomputed: DataFrame, version=None
+) -> DataFrame:
     """Stored rows of cohorts that were not recomputed, plus all new results.
 
     ``recomputed`` lists the (tenant_id, test_id) cohorts whose matches were
-    computed again; their stale stored rows are dropped.
+    computed again; their stale stored rows are dropped. Kept rows keep their
+    ``cell_ts``; new rows get ``version``.
     """
     k = parse_result_key(F.col("row_key"))
-    stored = current.select("row_key", "similarity", k["tenant_id"].alias("tenant_id"), k["test_id"].alias("test_id"))
-    kept = stored.join(recomputed.select(*COHORT).distinct(), COHORT, "left_anti").select("row_key", "similarity")
-    fresh = new_results.select("row_key", F.col("similarity_text").alias("similarity"))
+    ts = F.col("cell_ts") if "cell_ts" in current.columns else F.lit(None).cast("timestamp")
+    stored = current.select(
+        "row_key", "similarity", ts.alias("cell_ts"), k["tenant_id"].alias("tenant_id"), k["test_id"].alias("test_id")
+    )
+    kept = stored.join(recomputed.select(*COHORT).distinct(), COHORT, "left_anti").select(
+        "row_key", "similarity", "cell_ts"
+    )
+    fresh = new_results.select(
+        "row_key", F.col("similarity_text").alias("similarity"), F.lit(version).cast("timestamp").alias("cell_ts")
+    )
     return kept.unionByName(fresh)
