@@ -12,9 +12,9 @@ that Spark can spread over many tasks, with two exact devices:
   offsets, so every candidate pair meets exactly once per orientation.
   Scores are clamped to a bounded range before division, which keeps cells
   exact in double arithmetic and never separates two close scores.
-* **Tiles.** A cohort with more than ``tile_rows`` eligible attempts is cut
-  into ``B x B`` tiles by a hash of the row key, so its work spreads over
-  ``B^2`` join keys instead of one. Adaptive skew handling sees input bytes,
+* **Tiles.** A grid cell with more than ``tile_rows`` attempts is cut into
+  ``B x B`` tiles by a hash of the row key, so its work spreads over ``B^2``
+  join keys instead of one; ``B`` comes from a per-cell count. Adaptive skew handling sees input bytes,
   not quadratic output, so it cannot do this alone.
 
 Both devices only decide which task compares a pair; the gap and similarity
@@ -86,8 +86,8 @@ def candidate_pairs(
 ) -> DataFrame:
     """Unordered pairs of distinct qualified attempts of one cohort.
 
-    ``qualified`` needs ``source_key``, ``tenant_id``, ``test_id``, ``user_id``,
-    ``scores`` and ``cohort_eligible``. With ``blocking`` the pairs are only
+    ``qualified`` needs ``source_key``, ``tenant_id``, ``test_id``, ``user_id``
+    and ``scores``. With ``blocking`` the pairs are only
     those that can pass the gap test at ``max_gap`` (a superset of the pairs
     that do); without it, every pair. ``left`` is the smaller row key.
     Output: the pair columns, ``left_scores``, ``right_scores``, and for each
@@ -98,19 +98,20 @@ def candidate_pairs(
     gap = cfg.max_gap if max_gap is None else max_gap
     k = block_dims_for(cfg, gap, block_min_dims) if blocking else 0
     width = gap * _WIDTH_MARGIN if k else 1.0
-    base = qualified.select(
-        *COHORT,
-        "source_key",
-        "user_id",
-        "scores",
-        *carry,
-        F.greatest(F.lit(1), F.ceil(F.col("cohort_eligible") / F.lit(cfg.tile_rows))).cast("int").alias("_tiles"),
-    )
+    base = qualified.select(*COHORT, "source_key", "user_id", "scores", *carry)
     if k:
         base = base.where(_finite_prefix(k)).select("*", *_cells(k, width))
-    tile_of = F.pmod(F.xxhash64("source_key"), F.col("_tiles")).cast("int")
-    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
     cell_cols = [f"_c{d}" for d in range(k)]
+    cell_key = [*COHORT, *cell_cols]
+    # Tiles are sized per grid cell: B = ceil(attempts in the cell / tile_rows).
+    # The count table has one small row per occupied cell.
+    cells = base.groupBy(*cell_key).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(cfg.tile_rows))).cast("int").alias("_tiles")
+    )
+    def tile_of(key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.col("_tiles")).cast("int")
+
+    every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
 
     offsets = half_offsets(k)
     left = base.select(
@@ -120,8 +121,6 @@ def candidate_pairs(
         F.col("scores").alias("l_scores"),
         *[F.col(c).alias(f"l_{c}") for c in carry],
         *cell_cols,
-        tile_of.alias("_ti"),
-        every_tile.alias("_tj"),
     )
     if k:
         off = F.explode(F.array(*[F.array(*[F.lit(v) for v in o]) for o in offsets]))
@@ -133,7 +132,9 @@ def candidate_pairs(
         )
     else:
         left = left.withColumn("_shifted", F.lit(False))
-    right = base.select(
+    # Joining the target cell's tile count also drops replicas aimed at empty cells.
+    left = left.join(cells, cell_key).select("*", tile_of("l_key").alias("_ti"), every_tile.alias("_tj")).drop("_tiles")
+    right = base.join(cells, cell_key).select(
         *COHORT,
         F.col("source_key").alias("r_key"),
         F.col("user_id").alias("r_user"),
@@ -141,7 +142,7 @@ def candidate_pairs(
         *[F.col(c).alias(f"r_{c}") for c in carry],
         *cell_cols,
         every_tile.alias("_ti"),
-        tile_of.alias("_tj"),
+        tile_of("source_key").alias("_tj"),
     )
     keys = [*COHORT, *cell_cols, "_ti", "_tj"]
     cond = [left[c] == right[c] for c in keys]
@@ -156,7 +157,11 @@ def candidate_pairs(
             cond.append(F.abs(F.get(left["l_scores"], i) - F.get(right["r_scores"], i)) <= F.lit(gap))
     # Both sides grow with the data (one is replicated to neighbour cells and
     # tiles), so they are never broadcast: a sort-merge join spills if needed.
-    joined = left.hint("merge").join(right, cond).select(*[left[c] for c in COHORT], *[c for c in left.columns if c not in COHORT and c not in keys], *[right[c] for c in right.columns if c not in keys])
+    joined = left.hint("merge").join(right, cond).select(
+        *[left[c] for c in COHORT],
+        *[c for c in left.columns if c not in COHORT and c not in keys],
+        *[right[c] for c in right.columns if c not in keys],
+    )
     swap = F.col("l_key") > F.col("r_key")
 
     def pick(a: str, b: str) -> tuple[Column, Column]:
