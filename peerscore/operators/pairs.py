@@ -87,9 +87,12 @@ def candidate_pairs(
     """Unordered pairs of distinct qualified attempts of one cohort.
 
     ``qualified`` needs ``source_key``, ``tenant_id``, ``test_id``, ``user_id``
-    and ``scores``. With ``blocking`` the pairs are only
-    those that can pass the gap test at ``max_gap`` (a superset of the pairs
-    that do); without it, every pair. ``left`` is the smaller row key.
+    and ``scores``, and every attempt must have at least ``cfg.min_dims``
+    scores (or ``block_min_dims``), as :func:`peerscore.operators.cohorts.qualify`
+    guarantees: the grid and the in-join gap checks read those positions.
+    With ``blocking`` the pairs are only those that can pass the gap test at
+    ``max_gap`` (a superset of the pairs that do); without it, every pair.
+    ``left`` is the smaller row key.
     Output: the pair columns, ``left_scores``, ``right_scores``, and for each
     name in ``carry`` a ``left_``/``right_`` copy. With ``different_users``
     pairs of one person are rejected inside the join, so a cohort full of one
@@ -108,6 +111,7 @@ def candidate_pairs(
     cells = base.groupBy(*cell_key).agg(
         F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(cfg.tile_rows))).cast("int").alias("_tiles")
     )
+
     def tile_of(key: str) -> Column:
         return F.pmod(F.xxhash64(key), F.col("_tiles")).cast("int")
 
