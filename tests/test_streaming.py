@@ -43,3 +43,25 @@ def test_daily_loads_counts_each_row_once_after_restart(spark):
     daily_loads.run_daily_loads_stream(spark, f"{src}/f*", work, files_per_batch=1)
     got = {str(r.load_day): (r.rows, r.tenants) for r in daily_loads.run_daily_loads_stream(spark, f"{src}/f*", work).collect()}
     assert got == {"2026-01-02": (2, 2), "2026-01-03": (1, 0)}
+
+
+def test_stream_restart_resumes_without_loss_or_repeats(spark):
+    rows = [
+        ("k1", "100000001", rep(8, 10)),
+        ("k2", "100000002", rep(8, 10)),
+        ("k3", "100000003", rep(8.5, 10)),
+        ("k4", "100000002", rep(9, 10)),
+    ]
+    src = scratch_path(spark, "t-restart-src")
+    work = scratch_path(spark, "t-restart")
+    for i in range(2):
+        wide_table(spark, rows[i : i + 1], n_cols=10).coalesce(1).write.parquet(f"{src}/p{i}")
+    first = stream_sim.run_similarity_stream(spark, f"{src}/p*", work, files_per_batch=1)
+    assert first.count() == 2
+    for i in range(2, 4):
+        wide_table(spark, rows[i : i + 1], n_cols=10).coalesce(1).write.parquet(f"{src}/p{i}")
+    resumed = stream_sim.run_similarity_stream(spark, f"{src}/p*", work, files_per_batch=1)
+    want = similarity.run(wide_table(spark, rows, n_cols=10), materialize=False).results
+    assert {tuple(r) for r in resumed.collect()} == {tuple(r) for r in want.collect()}
+    logged = spark.read.parquet(f"{work}/attempts")
+    assert logged.count() == len(rows)
