@@ -271,7 +271,7 @@ def _upsert_into_store(
     content = touched.select("row_key", "similarity", "cell_ts").unionByName(
         fresh.select("row_key", "similarity", F.lit(version).alias("cell_ts"))
     )
-    store_io.replace_salts(spark, store_path, content, salts)
+    store_io.replace_salts(spark, store_path, content, salts, may_empty=False)
     return store_ops.current_results(store_io.read_store(spark, store_path))
 
 
