@@ -104,3 +104,28 @@ def test_tenant_read_prunes_to_one_salt(spark):
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "019" in plan
     assert {r.row_key for r in df.collect()} == {"019_9080517_T_a_b"}
+
+
+def test_removal_audit_statuses(spark):
+    current = rows(spark, [("161_1_T_a_b", "90.0%")])
+    requests = spark.createDataFrame(
+        [("161_1_T_a_b", TS), ("161_1_T_a_b", TS + dt.timedelta(days=2)), (" 161_1_T_a_b ", TS), ("zzz", TS)],
+        "row_key string, requested_at timestamp",
+    )
+    got = {r.row_key: (r.status, r.requests, r.last_requested_at) for r in ops.removal_audit(current, requests).collect()}
+    assert got == {
+        "161_1_T_a_b": ("present", 2, TS + dt.timedelta(days=2)),
+        " 161_1_T_a_b ": ("trim_match", 1, TS),
+        "zzz": ("unknown", 1, TS),
+    }
+
+
+def test_asymmetric_matches_and_salt_shares(spark):
+    current = rows(
+        spark,
+        [("161_1_T_a_b", "90.0%"), ("161_1_T_b_a", "90.0%"), ("161_1_T_1_c_d", "91.0%"), ("035_2_T_e_f", "85.0%")],
+    )
+    got = {(r.row_key, r.mirror_key) for r in ops.asymmetric_matches(current).collect()}
+    assert got == {("161_1_T_1_c_d", "161_1_T_1_d_c"), ("035_2_T_e_f", "035_2_T_f_e")}
+    shares = {r.salt: (r.rows, r.tenants, r.share) for r in ops.salt_distribution(current).collect()}
+    assert shares == {"161": (3, 1, 0.75), "035": (1, 1, 0.25)}
