@@ -1,7 +1,6 @@
 """Column expressions shared by the jobs; all are built-in Spark functions."""
 
 from peerscore.functions.columns import (
-    clean_text,
     pad_id,
     parse_result_key,
     parse_score,
@@ -11,7 +10,6 @@ from peerscore.functions.columns import (
 )
 
 __all__ = [
-    "clean_text",
     "pad_id",
     "parse_result_key",
     "parse_score",

@@ -52,11 +52,6 @@ def percent_label(similarity: Column) -> Column:
     return F.concat(similarity.cast("string"), F.lit("%"))
 
 
-def clean_text(col: Column) -> Column:
-    """Text with leading and trailing spaces removed."""
-    return F.trim(col)
-
-
 def parse_result_key(row_key: Column) -> dict[str, Column]:
     """Split a stored key ``salt_tenant_test_user_other`` into its fields.
 
