@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage
+from .small import broadcast_if_small
 
 WORD = "[^\\x20\\x09-\\x0D]+"
 WEIGHTS = (3.0, 1.0, 2.0)
@@ -120,9 +121,9 @@ def mix(table: DataFrame, keys: list[str], weights: tuple[float, ...] = WEIGHTS,
     """
     nth = F.row_number().over(Window.partitionBy("_row").orderBy("_row"))
     numbered = table.withColumn("_row", F.xxhash64(*keys)).withColumn("_nth", nth)
-    targets = cut_lineage(source_targets(table, weights, share))
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
-    of_source = targets.withColumnsRenamed({"source": "_source"}).withColumn("_rate", rate)
+    targets = source_targets(table, weights, share).withColumnsRenamed({"source": "_source"})
+    of_source = broadcast_if_small(targets.withColumn("_rate", rate))
     rated = numbered.join(of_source, F.col("source").eqNullSafe(F.col("_source")))
     part = F.col("_rate") - F.floor("_rate")
     items = rated.where((F.col("size") > 0) & (part > 0)).select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, scratch_path
 from ..sources.tables import load
-from . import mixing, packing, quality, token_files
+from . import jaccard, line_dedup as line_dedup_, mixing, packing, quality, token_files
 from . import personal_data as pii
 from .tokens import token_ids
 
@@ -64,3 +64,14 @@ def mix_sources(spark: SparkSession, base_dir: str) -> DataFrame:
     sized = documents.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size"))
     mixed = mixing.mix(cut_lineage(sized), ["doc_id", "source", "size"])
     return mixed.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def jaccard_join(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Set size and group of every document, grouped by shared five-word shingles."""
+    return jaccard.jaccard_components(load(spark, base_dir, "documents"))
+
+
+def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's text without the runs of lines that occur earlier in the corpus."""
+    documents = load(spark, base_dir, "documents").select("doc_id", "text")
+    return line_dedup_.remove_repeated_chunks(documents)

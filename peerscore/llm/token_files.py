@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .small import broadcast_if_small
+
 ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2_000
 
@@ -78,7 +80,7 @@ def token_starts(tokens: DataFrame) -> DataFrame:
     within = F.sum("n_tokens").over(Window.partitionBy("_part").orderBy("position")) - F.col("n_tokens")
     return (
         rows.withColumn("_within", within)
-        .join(totals.select("_part", before.alias("_before")), "_part")
+        .join(broadcast_if_small(totals.select("_part", before.alias("_before"))), "_part")
         .withColumn("start", F.col("_within") + F.col("_before"))
         .select(*tokens.columns, "start")
     )
