@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, scratch_path
 from ..sources.tables import load
-from . import jaccard, line_dedup as line_dedup_, mixing, packing, quality, token_files
+from . import embedding_dedup, jaccard, mixing, packing, quality, token_files
+from . import line_dedup as repeated_lines
 from . import personal_data as pii
 from .tokens import token_ids
 
@@ -74,4 +75,9 @@ def jaccard_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text without the runs of lines that occur earlier in the corpus."""
     documents = load(spark, base_dir, "documents").select("doc_id", "text")
-    return line_dedup_.remove_repeated_chunks(documents)
+    return repeated_lines.remove_repeated_chunks(documents)
+
+
+def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and component of every vector, compared with all others of its label."""
+    return embedding_dedup.near_duplicates(load(spark, base_dir, "embeddings"))
