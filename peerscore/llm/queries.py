@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, scratch_path
 from ..sources.tables import load
-from . import embedding_dedup, jaccard, mixing, packing, quality, token_files
+from . import embedding_dedup, interpolation, jaccard, mixing, packing, quality, token_files
 from . import line_dedup as repeated_lines
 from . import personal_data as pii
 from .tokens import token_ids
@@ -81,3 +81,10 @@ def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Links and component of every vector, compared with all others of its label."""
     return embedding_dedup.near_duplicates(load(spark, base_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Probability of every document; one in seven is held out by its number's checksum."""
+    documents = load(spark, base_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return interpolation.score_documents(documents, held_out)
