@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, scratch_path
 from ..sources.tables import load
-from . import embedding_dedup, interpolation, jaccard, mixing, packing, quality, token_files
+from . import embedding_dedup, interpolation, jaccard, mixing, packing, quality, suffix_dedup, token_files
 from . import line_dedup as repeated_lines
 from . import personal_data as pii
 from .tokens import token_ids
@@ -88,3 +88,8 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = load(spark, base_dir, "documents")
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return interpolation.score_documents(documents, held_out)
+
+
+def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Places of all passages of at least 50 words that occur more than once in the corpus."""
+    return suffix_dedup.repeated_passages(load(spark, base_dir, "documents"))
