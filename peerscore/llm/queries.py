@@ -32,9 +32,8 @@ def pack_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def write_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the ids of all documents to files, and return start, length and checksum of each from them."""
     path = scratch_path(spark, "tokens")
-    token_files.write_token_files(
-        load(spark, base_dir, "documents"), token_ids(spark, F.col("text"), _tokenizer()), path
-    )
+    ids = token_ids(spark, F.col("text"), _tokenizer(), as_list=True)
+    token_files.write_token_files(load(spark, base_dir, "documents"), ids, path)
     tokens = spark.read.parquet(path).select(
         "doc_id", "position", "n_tokens", token_files.ids_crc32("ids").alias("ids_crc32")
     )

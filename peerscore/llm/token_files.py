@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import zlib
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,13 +20,6 @@ ROW_GROUP_BYTES = 32 << 20
 PAGE_ROWS = 2_000
 
 
-@F.arrow_udf(T.ArrayType(T.IntegerType()))
-def _as_list(ids: pa.Array) -> pa.Array:
-    found = [np.frombuffer(x.as_py(), "<i4") for x in ids]
-    ends = np.cumsum([0, *map(len, found)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found or [np.zeros(0, "<i4")])))
-
-
 @F.arrow_udf(T.LongType())
 def ids_crc32(ids: pa.Array) -> pa.Array:
     """CRC-32 of each list of ids, taken as little-endian unsigned 32-bit integers."""
@@ -37,7 +29,7 @@ def ids_crc32(ids: pa.Array) -> pa.Array:
 
 
 def write_token_files(documents: DataFrame, ids: Column, path: str) -> None:
-    """Write (doc_id, position, n_tokens, ids) in ascending order of doc_id to the folder ``path``.
+    """Write (doc_id, position, n_tokens, ids) of a list column ``ids`` over the documents in ascending order of doc_id to the folder ``path``.
 
     Null doc_ids come first. Documents with equal doc_ids stay separate rows, in
     the order of their texts' hashes, and may lie in several files, so that a very
@@ -52,8 +44,8 @@ def write_token_files(documents: DataFrame, ids: Column, path: str) -> None:
         .select(
             "doc_id",
             F.monotonically_increasing_id().alias("position"),
-            (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-            _as_list("ids").alias("ids"),
+            F.size("ids").cast("long").alias("n_tokens"),
+            "ids",
         )
         .write.option("compression", "zstd")
         .option("parquet.writer.version", "PARQUET_2_0")

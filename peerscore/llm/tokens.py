@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 END_ID = 2
 
-CACHE_PIECES = 600_000
+CACHE_PIECES = 500_000
 _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017e"
 _PIECE = re.compile(rf"[ \n\t\r]*(?:[{_LETTERS}0-9]++(?![^\x00-\x7f])|[^ \n\t\r]+)|[ \n\t\r]+")
 _ONE_WORD = re.compile(rf" ?[{_LETTERS}]+")
@@ -100,22 +100,27 @@ def _encoder(tokenizer_json: str, end_id: int) -> Encoder:
     return Encoder(tokenizer_json, end_id)
 
 
-def _binary(values: list[bytes]) -> pa.Array:
-    return pa.array(values, pa.binary())
+def _id_lists(values: list[bytes]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, values)]) // 4
+    ids = pa.array(np.frombuffer(b"".join(values), "<i4"))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), ids)
 
 
-def token_ids(spark: SparkSession, text: Column, tokenizer_path: str, end_id: int = END_ID) -> Column:
-    """The ids of a text column as a binary column of little-endian unsigned 32-bit ids.
+def token_ids(
+    spark: SparkSession, text: Column, tokenizer_path: str, end_id: int = END_ID, as_list: bool = False
+) -> Column:
+    """The ids of a text column, as bytes (little-endian unsigned 32-bit) or as a list of integers.
 
     ``tokenizer_path`` is a file that Spark's driver can read; its content is sent
     to the tasks. A null text has only the end id.
     """
     content = spark.sparkContext.broadcast(Path(tokenizer_path).read_text())
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<int>" if as_list else "binary")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(content.value, end_id)
         for texts in batches:
-            yield _binary([encoder.ids(t.as_py()) for t in texts])
+            found = [encoder.ids(t.as_py()) for t in texts]
+            yield _id_lists(found) if as_list else pa.array(found, pa.binary())
 
     return encode(text)
