@@ -26,12 +26,14 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage
 from .components import components
+from .small import broadcast_if_small
 from .spans import Texts, blocks, mix, shingles
 
 SHINGLE_WORDS = 5
 FREQUENT = 1 << 17
 FLUSH = 4_000_000
 SKETCH_WORDS = 8
+BROADCAST_KEYS = 1_000_000
 
 
 def _by_text(of: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -203,8 +205,19 @@ def _near(a: str, b: str) -> Column:
     return (small * 100 >= large * 80) & (apart * 9 <= small + large)
 
 
-def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
-    """(text_key, set) with the shingle hashes of the texts whose keys are wanted."""
+def _linked(pairs: DataFrame, about: DataFrame, documents: DataFrame) -> DataFrame:
+    """Of pairs (a, b) of nodes, those whose sets have a similarity of 0.8 or more."""
+    known = about.select("node", F.struct("n", "sketch", "text_key").alias("of"))
+    pairs = pairs.join(known.withColumnsRenamed({"node": "a", "of": "left"}), "a")
+    pairs = pairs.join(known.withColumnsRenamed({"node": "b", "of": "right"}), "b")
+    near = cut_lineage(
+        pairs.where(_near("left", "right")).select(
+            F.col("left.text_key").alias("x"), F.col("right.text_key").alias("y"), "a", "b", F.expr("left.n + right.n").alias("both")
+        )
+    )
+    # Few texts need a check, and then the others aren't moved for it.
+    wanted = near.select(F.col("x").alias("text_key")).union(near.select("y")).distinct()
+    wanted = broadcast_if_small(wanted, BROADCAST_KEYS)
 
     def make(block: Texts, text_key: pa.Array) -> pa.RecordBatch:
         of, hashes = shingle_sets(block)
@@ -214,23 +227,8 @@ def _sets(documents: DataFrame, wanted: DataFrame) -> DataFrame:
         )
 
     texts = documents.select(F.xxhash64("text").alias("text_key"), "text").join(wanted, "text_key", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("text_key").orderBy("text_key"))
-    texts = texts.withColumn("_copy", copy).where("_copy = 1").select("text_key", "text")
-    return cut_lineage(_per_text(texts, make, "text_key long, set array<long>"))
-
-
-def _linked(pairs: DataFrame, about: DataFrame, sets: DataFrame) -> DataFrame:
-    """Of pairs (a, b) of nodes, those whose sets have a similarity of 0.8 or more."""
-    known = about.select("node", F.struct("n", "sketch", "text_key").alias("of"))
-    pairs = pairs.join(known.withColumnsRenamed({"node": "a", "of": "left"}), "a")
-    pairs = pairs.join(known.withColumnsRenamed({"node": "b", "of": "right"}), "b")
-    near = pairs.where(_near("left", "right")).select(
-        F.col("left.text_key").alias("x"),
-        F.col("right.text_key").alias("y"),
-        "a",
-        "b",
-        F.expr("left.n + right.n").alias("both"),
-    )
+    texts = texts.groupBy("text_key").agg(F.first("text").alias("text"))
+    sets = cut_lineage(_per_text(texts, make, "text_key long, set array<long>"))
     return (
         near.join(sets.withColumnsRenamed({"text_key": "y", "set": "_y"}), "y")
         .join(sets.withColumnsRenamed({"text_key": "x", "set": "_x"}), "x")
@@ -257,10 +255,8 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
     )
     shared = cut_lineage(_shared_cells(_cells(documents)))
     pairs = shared.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
-    # Both steps read the same sets, so the texts are moved once.
-    sets = _sets(documents, about.join(shared.select("node").distinct(), "node").select("text_key"))
-    links = cut_lineage(_linked(pairs, about, sets))
-    links = links.union(_linked(_unconnected(shared, components(links)), about, sets))
+    links = cut_lineage(_linked(pairs, about, documents))
+    links = links.union(_linked(_unconnected(shared, components(links)), about, documents))
     groups = components(links)
     grouped = nodes.join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
     grouped = cut_lineage(grouped.select("doc_id", "n_shingles", "_group"))
