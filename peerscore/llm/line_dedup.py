@@ -1,8 +1,9 @@
 """Removal of runs of lines that occur earlier in the corpus.
 
 Texts are cut into chunks of two or more lines. A chunk ends where a rolling hash over
-the last two lines takes certain values, so the cuts depend on the lines around them
-only, and a passage is cut alike wherever it stands. Chunks with equal hashes are
+the last two lines is lower than one line earlier and later, so the cuts depend on the
+lines around them only, and a passage is cut alike wherever it stands, but for a few
+lines at its ends. Chunks with equal hashes are
 found over all documents without their texts; the texts of these few are then compared
 byte by byte, and every occurrence but the first is removed.
 """
@@ -20,8 +21,6 @@ from pyspark.sql import types as T
 from ..session import cut_lineage
 from .spans import Texts, blocks, mix
 
-CUT_EVERY = 3
-
 
 def chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """First byte, end, text number and number of lines that aren't empty, for every chunk."""
@@ -30,11 +29,12 @@ def chunks(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray
         return start, end, of, of
     lines = texts.hashes(start, end)
     same = of[1:] == of[:-1]
-    candidate = np.zeros(len(start), bool)
-    candidate[1:] = same & (mix(lines[:-1] * np.uint64(3) + lines[1:]) % np.uint64(CUT_EVERY) == 0)
+    most = np.uint64(2**64 - 1)
+    # rolling[i + 1] covers lines i - 1 and i; it is the largest number where a text begins or has ended.
+    rolling = np.full(len(start) + 2, most)
+    rolling[2:-1] = np.where(same, mix(lines[:-1] * np.uint64(3) + lines[1:]), most)
     # No cut right behind another one and none before a last line: a chunk has two lines or more.
-    cut = candidate.copy()
-    cut[1:] &= ~candidate[:-1]
+    cut = (rolling[1:-1] < rolling[:-2]) & (rolling[1:-1] <= rolling[2:])
     last = np.append(~same, True)
     cut[:-1] &= ~last[1:]
     cut |= last
