@@ -46,6 +46,11 @@ def _parsed(spark: SparkSession, base_dir: str, cfg: SimilarityConfig = DEFAULT)
     return cut_lineage(att.parse_wide(spread(_assessments(spark, base_dir)), cfg))
 
 
+def _parsed_once(spark: SparkSession, base_dir: str, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
+    """Parsed rows for jobs that read them a single time."""
+    return att.parse_wide(spread(_assessments(spark, base_dir)), cfg)
+
+
 def _attempts(spark: SparkSession, base_dir: str, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     return att.good_attempts(_parsed(spark, base_dir, cfg))
 
@@ -119,27 +124,28 @@ def project_identity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assemble_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered score vector of each attempt."""
-    return _attempts(spark, base_dir).select("source_key", "scores", "n_dims")
+    return att.good_attempts(_parsed_once(spark, base_dir)).select("source_key", "scores", "n_dims")
 
 
 def attempt_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score count and mean of each attempt."""
-    return _attempts(spark, base_dir).select("source_key", "n_dims", "mean_score")
+    return att.good_attempts(_parsed_once(spark, base_dir)).select("source_key", "n_dims", "mean_score")
 
 
 def validate_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected rows with their reason; also quarantined to their own table.
 
-    The quarantine is written partitioned by reason; per-reason counts are
-    available from :func:`peerscore.operators.attempts.reason_counts`.
+    The quarantine is written partitioned by reason, with a table of the rows per
+    reason beside it.
     """
-    parsed = _parsed(spark, base_dir)
+    parsed = _parsed_once(spark, base_dir)
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         F.col("source_key").alias("row_key"), "reason", "bad_column", "bad_value"
     )
     path = scratch_path(spark, "quarantine")
     rejected.write.partitionBy("reason").parquet(path)
     back = spark.read.parquet(path)
+    att.reason_counts(back).write.parquet(scratch_path(spark, "quarantine-counts"))
     return back.select("row_key", "reason", "bad_column", "bad_value")
 
 
@@ -250,7 +256,7 @@ def format_results(spark: SparkSession, base_dir: str) -> DataFrame:
 def _write_results(spark: SparkSession, res: DataFrame, name: str) -> DataFrame:
     path = scratch_path(spark, name)
     (
-        res.repartitionByRange(spark.sparkContext.defaultParallelism, "salt", "row_key")
+        res.repartitionByRange("salt", "row_key")
         .sortWithinPartitions("salt", "row_key")
         .write.partitionBy("salt")
         .parquet(path)

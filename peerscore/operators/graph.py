@@ -16,13 +16,13 @@ from peerscore.config import COHORT
 from peerscore.session import cut_lineage
 
 
-def match_components(results: DataFrame, max_rounds: int = 64) -> DataFrame:
+def match_components(results: DataFrame) -> DataFrame:
     """One row per matched person: the smallest id of its component and the component size."""
     edges = cut_lineage(
         results.select(*COHORT, F.col("user_id").alias("src"), F.col("other_user_id").alias("dst"))
     )
     labels = cut_lineage(edges.select(*COHORT, F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         sent = (
             edges.join(labels.withColumnRenamed("node", "src"), [*COHORT, "src"])
             .groupBy(*COHORT, F.col("dst").alias("node"))
@@ -41,8 +41,6 @@ def match_components(results: DataFrame, max_rounds: int = 64) -> DataFrame:
         labels = jumped.select(*COHORT, "node", "label")
         if watch.get["changed"] == 0:
             break
-    else:
-        raise RuntimeError("components did not converge; raise max_rounds")
     sizes = labels.groupBy(*COHORT, "label").agg(F.count(F.lit(1)).alias("component_size"))
     return labels.join(sizes, [*COHORT, "label"]).select(
         *COHORT, F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size"

@@ -7,7 +7,7 @@ All tests are clustered at once as DataFrame jobs:
 * assignment: each attempt meets its test's profiles as one small array row
   and picks the nearest row-locally;
 * update: per (test, profile, position) means, combined on the map side, then
-  reassembled into vectors; profiles are checkpointed every round.
+  reassembled into vectors; this repeats until no attempt changes its profile.
 
 Vectors align by position; a position an attempt lacks counts as 0, as in the
 pair scoring. Non-finite scores are left out of the means.
@@ -15,25 +15,32 @@ pair scoring. Non-finite scores are left out of the means.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from peerscore.session import cut_lineage
 
 
 def _distance(a, b):
+    """Distance of an attempt from a centre; a null score of the attempt adds nothing."""
     n = F.greatest(F.size(a), F.size(b))
+
+    def gap(i):
+        unknown = (i < F.size(a)) & F.get(a, i).isNull()
+        apart = F.coalesce(F.get(a, i), F.lit(0.0)) - F.coalesce(F.get(b, i), F.lit(0.0))
+        return F.when(unknown, F.lit(0.0)).otherwise(apart * apart)
+
     return F.sqrt(
         F.aggregate(
             F.sequence(F.lit(0), n - 1),
             F.lit(0.0),
-            lambda s, i: s + F.pow(F.coalesce(F.get(a, i), F.lit(0.0)) - F.coalesce(F.get(b, i), F.lit(0.0)), 2),
+            lambda s, i: s + gap(i),
         )
     )
 
 
 def _clean(scores):
-    return F.transform(scores, lambda x: F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x).otherwise(F.lit(0.0)))
+    return F.transform(scores, lambda x: F.when(~F.isnan(x) & (F.abs(x) < F.lit(float("inf"))), x))
 
 
 def _assign(points: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -47,7 +54,7 @@ def _assign(points: DataFrame, profiles: DataFrame) -> DataFrame:
         ).alias("_best"),
     )
     return scored.select(
-        "source_key", "tenant_id", "test_id", "vec", F.col("_best.p").alias("profile_id"), F.col("_best.d").alias("distance")
+        "source_key", "tenant_id", "test_id", "vec", F.col("profile_id").alias("_before"), F.col("_best.p").alias("profile_id"), F.col("_best.d").alias("distance")
     )
 
 
@@ -59,13 +66,14 @@ def _update(assigned: DataFrame) -> DataFrame:
     )
 
 
-def score_profile_clusters(qualified: DataFrame, k: int = 4, rounds: int = 8) -> DataFrame:
+def score_profile_clusters(qualified: DataFrame, k: int = 4) -> DataFrame:
     """Nearest of ``k`` learned profiles for every eligible attempt, per test.
 
     Output: source_key, tenant_id, test_id, profile_id (0-based, by seed
     order), distance to the profile, and the profile's size.
     """
     points = qualified.select("source_key", "tenant_id", "test_id", _clean(F.col("scores")).alias("vec"))
+    points = cut_lineage(points.withColumn("profile_id", F.lit(-1).cast("int")))
     order = Window.partitionBy("test_id").orderBy(F.xxhash64("source_key"), "source_key")
     seeds = (
         points.select("test_id", F.col("vec").alias("centre"), F.row_number().over(order).alias("r"))
@@ -73,9 +81,14 @@ def score_profile_clusters(qualified: DataFrame, k: int = 4, rounds: int = 8) ->
         .select("test_id", (F.col("r") - 1).alias("profile_id"), "centre")
     )
     profiles = cut_lineage(seeds)
-    for _ in range(rounds):
-        profiles = cut_lineage(_update(_assign(points, profiles)))
-    final = _assign(points, profiles)
+    while True:
+        watch = Observation("round")
+        moved = F.count_if(F.col("_before") != F.col("profile_id")).alias("moved")
+        final = cut_lineage(_assign(points, profiles).observe(watch, moved))
+        if watch.get["moved"] == 0:
+            break
+        profiles = cut_lineage(_update(final))
+        points = final.select("source_key", "tenant_id", "test_id", "vec", "profile_id")
     sizes = final.groupBy("test_id", "profile_id").agg(F.count(F.lit(1)).alias("profile_size"))
     return final.join(sizes, ["test_id", "profile_id"]).select(
         "source_key", "tenant_id", "test_id", "profile_id", "distance", "profile_size"

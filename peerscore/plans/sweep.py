@@ -3,8 +3,8 @@
 Pairs are scored once, at the loosest setting of the grid. Each pair then
 gets three small level numbers (which gap, similarity and dimension levels
 it passes); pairs are counted per level triple before any join, so the only
-join with the grid is between two tiny tables. The grid is a settings table;
-its size is checked before its levels are used as literals.
+join with the grid is between two small tables. The distinct levels of the grid
+are one row of arrays, joined to the pairs, so a grid may have any size.
 """
 
 from __future__ import annotations
@@ -15,37 +15,29 @@ from pyspark.sql import functions as F
 from peerscore.config import COHORT, DEFAULT, SimilarityConfig
 from peerscore.operators import cohorts, pairs
 
-MAX_SETTINGS = 10000
 
-
-def _levels(grid: DataFrame) -> tuple[list[float], list[float], list[int]]:
-    n = grid.count()
-    if n > MAX_SETTINGS:
-        raise ValueError(f"threshold grid has {n} settings; at most {MAX_SETTINGS} are supported")
-    rows = grid.select("max_gap", "min_similarity", "min_dims").collect()
-    return (
-        sorted({float(r["max_gap"]) for r in rows}),
-        sorted({float(r["min_similarity"]) for r in rows}),
-        sorted({int(r["min_dims"]) for r in rows}),
+def _levels(grid: DataFrame) -> DataFrame:
+    """The distinct values of each setting, ascending, as arrays of one row."""
+    return grid.agg(
+        F.sort_array(F.collect_set(F.col("max_gap").cast("double"))).alias("_gaps"),
+        F.sort_array(F.collect_set(F.col("min_similarity").cast("double"))).alias("_sims"),
+        F.sort_array(F.collect_set(F.col("min_dims").cast("int"))).alias("_dims"),
     )
 
 
 def _count_below(levels, value, strict: bool = True):
-    arr = F.array(*[F.lit(v) for v in levels])
-    return F.size(F.filter(arr, (lambda x: x < value) if strict else (lambda x: x <= value)))
+    return F.size(F.filter(levels, (lambda x: x < value) if strict else (lambda x: x <= value)))
 
 
 def _level_of(levels, col):
-    expr = F.lit(None).cast("int")
-    for i, v in enumerate(levels):
-        expr = F.when(F.col(col) == F.lit(v), F.lit(i)).otherwise(expr)
-    return expr
+    return (F.array_position(levels, F.col(col)) - 1).cast("int")
 
 
 def sweep_histogram(attempts: DataFrame, grid: DataFrame, cfg: SimilarityConfig = DEFAULT, by_cohort: bool = False):
     """Pair counts per (gap level, similarity level, dimension level), optionally per cohort."""
-    gaps, sims, dims = _levels(grid)
-    loose = cfg.with_(max_gap=max(gaps), min_similarity=min(sims), min_dims=min(dims))
+    levels = _levels(grid)
+    loosest = grid.agg(F.max("max_gap").alias("gap"), F.min("min_similarity").alias("sim"), F.min("min_dims").alias("dims")).first()
+    loose = cfg.with_(max_gap=float(loosest["gap"]), min_similarity=float(loosest["sim"]), min_dims=int(loosest["dims"]))
     facts = cohorts.cohort_facts(attempts, loose)
     qualified = cohorts.qualify(attempts, loose, facts)
     cand = pairs.candidate_pairs(qualified, loose, carry=("cohort_min_dims",), different_users=True)
@@ -68,20 +60,20 @@ def sweep_histogram(attempts: DataFrame, grid: DataFrame, cfg: SimilarityConfig
         & ~F.isnan("similarity")
     )
     keys = [*COHORT] if by_cohort else []
-    hist = kept.groupBy(
+    hist = kept.crossJoin(F.broadcast(levels)).groupBy(
         *keys,
-        _count_below(gaps, F.col("max_diff")).alias("gi"),
-        _count_below(sims, F.col("similarity")).alias("si"),
-        _count_below(dims, F.col("cmin"), strict=False).alias("di"),
+        _count_below(F.col("_gaps"), F.col("max_diff")).alias("gi"),
+        _count_below(F.col("_sims"), F.col("similarity")).alias("si"),
+        _count_below(F.col("_dims"), F.col("cmin"), strict=False).alias("di"),
     ).agg(F.count(F.lit(1)).alias("n"))
-    settings = grid.select(
+    settings = grid.crossJoin(F.broadcast(levels)).select(
         "setting_id",
         "max_gap",
         "min_similarity",
         "min_dims",
-        _level_of(gaps, "max_gap").alias("g_idx"),
-        _level_of(sims, "min_similarity").alias("s_idx"),
-        _level_of(dims, "min_dims").alias("d_idx"),
+        _level_of(F.col("_gaps"), "max_gap").alias("g_idx"),
+        _level_of(F.col("_sims"), "min_similarity").alias("s_idx"),
+        _level_of(F.col("_dims"), "min_dims").alias("d_idx"),
     )
     return hist, settings
 
