@@ -8,6 +8,13 @@ most ``n / 4``: if each offers its ``n / 4 + 1`` rarest cells, in an order that
 same for all, they offer a common one. The number of cells depends on the size band,
 a power of two, and a set near the next band offers its cells for both.
 
+Cells are many, so most hold one shingle. Each such cell that a set offers before the
+first common one is a difference of its own, and linked sets of ``a`` and ``b`` shingles
+have at most ``(a + b) / 9``. A cell's ``excess`` is nine times the number of single
+shingles before it, less the size of the set; if two excesses add up to more than zero,
+the cell is no reason to compare the sets. Sets that share only a frequent passage
+thus never meet.
+
 Sets that offer a common cell are compared in two steps. First each is checked
 against one leader per cell, which connects families of near copies with one check
 per member. Then sets that share a cell but are not connected yet are checked against
@@ -33,6 +40,7 @@ SHINGLE_WORDS = 5
 FREQUENT = 1 << 17
 FLUSH = 4_000_000
 SKETCH_WORDS = 8
+CELL_BITS = 4
 BROADCAST_KEYS = 1_000_000
 
 
@@ -77,6 +85,13 @@ def _sketch(of: np.ndarray, hashes: np.ndarray, n_texts: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view("<i8").reshape(n_texts, SKETCH_WORDS)
 
 
+def _digests(hashes: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """A number for each set of ``n`` hashes that equal sets share."""
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(0x5BD1E995)))])
+    ends = np.cumsum(n)
+    return mix(sums[ends] - sums[ends - n] + n.astype(np.uint64)).view(np.int64)
+
+
 def _per_text(table: DataFrame, make: Callable, schema: str) -> DataFrame:
     """Run ``make(texts, other columns as arrays)`` on blocks of a table whose last column is the text."""
 
@@ -95,9 +110,7 @@ def _nodes(documents: DataFrame) -> DataFrame:
     def make(block: Texts, doc_id: pa.Array, text_key: pa.Array) -> pa.RecordBatch:
         of, hashes = shingle_sets(block)
         n = np.bincount(of, minlength=len(block))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(0x5BD1E995)))])
-        ends = np.cumsum(n)
-        node = mix(sums[ends] - sums[ends - n] + n.astype(np.uint64)).view(np.int64)
+        node = _digests(hashes, n)
         sketch = pa.FixedSizeListArray.from_arrays(pa.array(_sketch(of, hashes, len(block)).ravel()), SKETCH_WORDS)
         return pa.record_batch(
             [doc_id, text_key, pa.array(n), pa.array(node, mask=n == 0), sketch.cast(pa.list_(pa.int64()))],
@@ -141,7 +154,7 @@ def frequent_shingles(documents: DataFrame) -> tuple[np.ndarray, np.ndarray]:
 
 
 def offered_cells(of: np.ndarray, hashes: np.ndarray, level: np.ndarray, n: np.ndarray, band: np.ndarray) -> tuple:
-    """Text number and key of the ``n / 4 + 1`` rarest cells of each text with 2^band cells.
+    """Text number, key and excess of the ``n / 4 + 1`` rarest cells of each text.
 
     ``n`` and ``band`` hold a value per text; a negative band leaves the text out.
     Cells without shingles come last in the order and are offered only if needed.
@@ -149,30 +162,34 @@ def offered_cells(of: np.ndarray, hashes: np.ndarray, level: np.ndarray, n: np.n
     inside = band[of] >= 0
     of, hashes, level = of[inside], hashes[inside], level[inside]
     if not len(of):
-        return of, hashes
-    bits = band[of].astype(np.uint64)
-    cell = np.where(bits > 0, hashes >> (np.uint64(64) - np.maximum(bits, 1)), 0)
+        return of, hashes, of
+    bits = band + CELL_BITS
+    cell = hashes >> (64 - bits[of]).astype(np.uint64)
     first = np.ones(len(of), bool)
     first[1:] = (of[1:] != of[:-1]) | (cell[1:] != cell[:-1])
     at = np.flatnonzero(first)
-    key = mix(np.bitwise_xor.reduceat(hashes, at) + bits[at])
-    rarity = np.minimum.reduceat(level, at) << np.uint64(58) | key >> np.uint64(6)
+    alone = np.diff(at, append=len(of)) == 1
     of, cell = of[at], cell[at]
+    key = mix(np.bitwise_xor.reduceat(hashes, at) + bits[of].astype(np.uint64))
+    rarity = np.minimum.reduceat(level, at) << np.uint64(58) | key >> np.uint64(6)
     order = _by_text(of, rarity)
     offered = np.where(band >= 0, n // 4 + 1, 0)
     filled = np.bincount(of, minlength=len(n))
-    rank = np.arange(len(of)) - (np.cumsum(filled) - filled)[of]
-    chosen = order[rank < offered[of]]
-    texts, keys = [of[chosen]], [key[chosen]]
+    start = (np.cumsum(filled) - filled)[of]
+    singles = np.cumsum(alone[order]) - alone[order]
+    excess = 9 * (singles - singles[start]) - n[of]
+    some = np.arange(len(of)) - start < offered[of]
+    texts, keys, excesses = [of[some]], [key[order[some]]], [excess[some]]
     for text in np.flatnonzero(filled < offered):
-        empty = np.setdiff1d(np.arange(1 << band[text]), cell[of == text])[: offered[text] - filled[text]]
+        empty = np.setdiff1d(np.arange(1 << bits[text]), cell[of == text])[: offered[text] - filled[text]]
         texts.append(np.full(len(empty), text))
-        keys.append(mix(mix(empty.astype(np.uint64)) + np.uint64(band[text]) + np.uint64(1 << 32)))
-    return np.concatenate(texts), np.concatenate(keys)
+        keys.append(mix(mix(empty.astype(np.uint64)) + np.uint64(bits[text]) + np.uint64(1 << 32)))
+        excesses.append(np.full(len(empty), 9 * alone[of == text].sum() - n[text]))
+    return np.concatenate(texts), np.concatenate(keys), np.concatenate(excesses)
 
 
 def _cells(documents: DataFrame) -> DataFrame:
-    """(cell, node) for every cell that a document offers."""
+    """(cell, node, excess) for every cell that a document offers."""
     frequent = documents.sparkSession.sparkContext.broadcast(frequent_shingles(documents))
 
     def make(block: Texts) -> pa.RecordBatch:
@@ -183,17 +200,20 @@ def _cells(documents: DataFrame) -> DataFrame:
         if len(known):
             at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
             level = np.where(known[at] == hashes, often[at], level)
-        own = np.where(n > 0, np.frexp(np.maximum(n, 1))[1] - 1, -1)
+        node = _digests(hashes, n)
+        new = np.zeros(len(n), bool)  # equal sets offer the same cells
+        new[np.unique(node, return_index=True)[1]] = True
+        new &= n > 0
+        own = np.where(new, np.frexp(np.maximum(n, 1))[1] - 1, -1)
         above = np.frexp(np.maximum(n * 5 // 4, 1))[1] - 1
         found = [offered_cells(of, hashes, level, n, own)]
-        found.append(offered_cells(of, hashes, level, n, np.where((n > 0) & (above > own), above, -1)))
-        text, key = (np.concatenate(x) for x in zip(*found, strict=True))
-        sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(hashes ^ np.uint64(0x5BD1E995)))])
-        ends = np.cumsum(n)
-        node = mix(sums[ends] - sums[ends - n] + n.astype(np.uint64)).view(np.int64)
-        return pa.record_batch([pa.array(key.view(np.int64)), pa.array(node[text])], ["cell", "node"])
+        found.append(offered_cells(of, hashes, level, n, np.where(new & (above > own), above, -1)))
+        text, key, excess = (np.concatenate(x) for x in zip(*found, strict=True))
+        return pa.record_batch(
+            [pa.array(key.view(np.int64)), pa.array(node[text]), pa.array(excess.astype(np.int64))], ["cell", "node", "excess"]
+        )
 
-    return _per_text(documents.select("text"), make, "cell long, node long")
+    return _per_text(documents.select("text"), make, "cell long, node long, excess long")
 
 
 def _near(a: str, b: str) -> Column:
@@ -254,7 +274,7 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
         .agg(F.min("text_key").alias("text_key"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"))
     )
     shared = cut_lineage(_shared_cells(_cells(documents)))
-    pairs = shared.where("node != leader").select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = shared.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = cut_lineage(_linked(pairs, about, documents))
     links = links.union(_linked(_unconnected(shared, components(links)), about, documents))
     groups = components(links)
@@ -288,20 +308,28 @@ def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
 
 
 def _shared_cells(cells: DataFrame) -> DataFrame:
-    """(cell, node, leader) of the cells that several nodes offer; the leader is the smallest node."""
-    of_cell = Window.partitionBy("cell")
-    spread = cells.withColumn("leader", F.min("node").over(of_cell)).withColumn("_last", F.max("node").over(of_cell))
-    return spread.where("leader != _last").drop("_last").distinct()
+    """(cell, node, excess, leader) of the nodes that may be linked with another one by a cell.
+
+    The leader of a cell is its node with the least excess. It has no row of its own.
+    """
+    least = F.min(F.struct("excess", "node")).over(Window.partitionBy("cell"))
+    return (
+        cells.withColumn("_least", least)
+        .where("node != _least.node and excess + _least.excess <= 0")
+        .select("cell", "node", "excess", F.col("_least.node").alias("leader"))
+        .distinct()
+    )
 
 
 def _unconnected(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of nodes that share a cell but lie in different components."""
-    placed = shared.join(groups, "node", "left").select("cell", "node", F.coalesce("component", "node").alias("part"))
+    """Pairs of nodes that a cell may link but that lie in different components."""
+    placed = shared.join(groups, "node", "left").select("cell", "node", "excess", F.coalesce("component", "node").alias("part"))
     several = placed.groupBy("cell").agg(F.min("part").alias("_a"), F.max("part").alias("_b")).where("_a != _b")
     placed = cut_lineage(placed.join(several.select("cell"), "cell"))
-    parts = placed.select("cell", "part").distinct()
-    other = parts.withColumnsRenamed({"part": "other"})
-    meet = parts.join(other, "cell").where("part < other")
-    left = placed.select("cell", "part", F.col("node").alias("a"))
-    right = placed.select("cell", F.col("part").alias("other"), F.col("node").alias("b"))
-    return meet.join(left, ["cell", "part"]).join(right, ["cell", "other"]).select("a", "b").distinct()
+    parts = placed.groupBy("cell", "part").agg(F.min("excess").alias("least"))
+    other = parts.withColumnsRenamed({"part": "other", "least": "other_least"})
+    meet = parts.join(other, "cell").where("part < other and least + other_least <= 0").select("cell", "part", "other")
+    left = placed.select("cell", "part", F.col("node").alias("a"), F.col("excess").alias("_a"))
+    right = placed.select("cell", F.col("part").alias("other"), F.col("node").alias("b"), F.col("excess").alias("_b"))
+    pairs = meet.join(left, ["cell", "part"]).join(right, ["cell", "other"])
+    return pairs.where("_a + _b <= 0").select("a", "b").distinct()
