@@ -10,6 +10,7 @@ session's shared checkpoint folder and return what they wrote, read back.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from peerscore.config import COHORT, DEFAULT, SimilarityConfig
 from peerscore.operators import attempts as att
 from peerscore.operators import cohorts, graph, pairs, profiles, reports, results
 from peerscore.operators import store as store_ops
-from peerscore.plans import similarity, sweep
+from peerscore.plans import similarity, sweep, upkeep
 from peerscore.session import cut_lineage, scratch_path
 from peerscore.sources import assessments as scans
 from peerscore.sources import cells as cell_src
@@ -33,6 +34,9 @@ INCREMENTAL_AS_OF = datetime(2026, 6, 20, 12, 34, 56, 789000)
 #: Version time stamped on rows the jobs write into the store, so that a rerun
 #: writes exactly the same store.
 RUN_VERSION = datetime(2026, 6, 30, 0, 0, 0)
+#: Moments and load-time window of the successive runs that maintain a store.
+MAINTENANCE_RUNS = (datetime(2026, 4, 15), datetime(2026, 5, 15), datetime(2026, 6, 15))
+MAINTENANCE_DAYS = 60
 #: Tenant used by the single-tenant store jobs.
 EXAMPLE_TENANT = "9080517"
 
@@ -269,15 +273,7 @@ def _upsert_into_store(
 ) -> DataFrame:
     """Upsert ``new`` results into a store seeded from the stored versions; return the store."""
     store_io.create_store(spark, store_path, load(spark, base_dir, "match_store"))
-    current = store_ops.current_results(store_io.read_store(spark, store_path))
-    fresh = new.select("row_key", "salt", F.col("similarity_text").alias("similarity"))
-    salts = fresh.select("salt").distinct()
-    stale = current.join(fresh.select("row_key"), "row_key", "left_anti")
-    touched = store_io.with_salt(stale).join(F.broadcast(salts), "salt", "left_semi")
-    content = touched.select("row_key", "similarity", "cell_ts").unionByName(
-        fresh.select("row_key", "similarity", F.lit(version).alias("cell_ts"))
-    )
-    store_io.replace_salts(spark, store_path, content, salts, may_empty=False)
+    upkeep.upsert_results(spark, store_path, new, version)
     return store_ops.current_results(store_io.read_store(spark, store_path))
 
 
@@ -307,11 +303,14 @@ def find_similar_from_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return _write_results(spark, similarity.run_on_parsed(parsed).results, "results-from-cells")
 
 
+def _results_of(assessments: DataFrame) -> DataFrame:
+    return similarity.run_on_parsed(cut_lineage(att.parse_wide(spread(assessments)))).results
+
+
 def incremental_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     """The main job over the last 7 days of loads only, upserted into the store."""
     window = scans.scan_incremental(_assessments(spark, base_dir), INCREMENTAL_DAYS, INCREMENTAL_AS_OF)
-    parsed = cut_lineage(att.parse_wide(spread(window)))
-    written = _write_results(spark, similarity.run_on_parsed(parsed).results, "incremental-results")
+    written = _write_results(spark, _results_of(window), "incremental-results")
     _upsert_into_store(spark, base_dir, written, scratch_path(spark, "store"), INCREMENTAL_AS_OF)
     return written
 
@@ -336,8 +335,11 @@ def _arrivals(base_dir: str) -> str:
 
 
 def streaming_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The main job kept current from a stream of attempts."""
-    return stream_sim.run_similarity_stream(spark, _arrivals(base_dir), scratch_path(spark, "stream-similarity"))
+    """The main job kept current from a stream of attempts, with the result store."""
+    store = scratch_path(spark, "store")
+    store_io.create_store(spark, store, load(spark, base_dir, "match_store"))
+    work = scratch_path(spark, "stream-similarity")
+    return stream_sim.run_similarity_stream(spark, _arrivals(base_dir), work, store_path=store)
 
 
 def streaming_daily_loads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -385,16 +387,35 @@ def upsert_results(spark: SparkSession, base_dir: str) -> DataFrame:
     return merged.select("row_key", "similarity")
 
 
+def maintain_result_store(
+    spark: SparkSession,
+    base_dir: str,
+    store_path: str | None = None,
+    runs: Sequence[datetime] = MAINTENANCE_RUNS,
+    days: int = MAINTENANCE_DAYS,
+) -> DataFrame:
+    """A lasting store after successive runs: each adds its matches, then deletes keys.
+
+    A run at a moment matches the attempts loaded in the ``days`` before it, upserts
+    the results and deletes the keys whose removal was requested by then. The store
+    at ``store_path`` (a new one if not given) is created from the stored versions
+    if absent; otherwise the runs go on from what is there.
+    """
+    path = store_path or scratch_path(spark, "store")
+    store_io.create_store(spark, path, _current_store(spark, base_dir))
+    requests = load(spark, base_dir, "removal_requests")
+    for as_of in runs:
+        window = scans.scan_incremental(_assessments(spark, base_dir), days, as_of)
+        upkeep.upsert_results(spark, path, cut_lineage(_results_of(window)), as_of)
+        upkeep.delete_results(spark, path, requests.where(F.col("requested_at") < F.lit(as_of)))
+    return store_ops.current_results(store_io.read_store(spark, path)).select("row_key", "similarity")
+
+
 def delete_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """The store after deleting the requested keys."""
     path = scratch_path(spark, "store")
     store_io.create_store(spark, path, load(spark, base_dir, "match_store"))
-    current = store_ops.current_results(store_io.read_store(spark, path))
-    keys = load(spark, base_dir, "removal_requests").select("row_key")
-    doomed = store_io.with_salt(current.join(keys, "row_key", "left_semi"))
-    salts = doomed.select("salt").distinct()
-    remaining = store_io.with_salt(current).join(F.broadcast(salts), "salt", "left_semi").join(keys, "row_key", "left_anti")
-    store_io.replace_salts(spark, path, remaining, salts)
+    upkeep.delete_results(spark, path, load(spark, base_dir, "removal_requests"))
     return store_ops.current_results(store_io.read_store(spark, path)).select("row_key", "similarity")
 
 

@@ -39,18 +39,6 @@ def parse_result_keys(current: DataFrame) -> DataFrame:
     )
 
 
-def upsert_results(current: DataFrame, new_results: DataFrame) -> DataFrame:
-    """Merge by key: new labels replace stored ones, other stored rows remain."""
-    fresh = new_results.select("row_key", F.col("similarity_text").alias("similarity"))
-    kept = current.select("row_key", "similarity").join(fresh.select("row_key"), "row_key", "left_anti")
-    return kept.unionByName(fresh)
-
-
-def delete_results(current: DataFrame, keys: DataFrame) -> DataFrame:
-    """Stored rows whose key equals no requested key byte for byte."""
-    return current.select("row_key", "similarity").join(keys.select("row_key"), "row_key", "left_anti")
-
-
 def tenant_prefix(tenant: str, cfg: SimilarityConfig = DEFAULT) -> str:
     """Key prefix ``salt_tenant_`` of one tenant's stored rows."""
     head = tenant[:6]
@@ -58,11 +46,6 @@ def tenant_prefix(tenant: str, cfg: SimilarityConfig = DEFAULT) -> str:
     return f"{number % cfg.salt_buckets:03d}_{tenant}_"
 
 
-def tenant_rows(current: DataFrame, tenant: str, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
-    """Rows of one tenant, found by key prefix."""
-    return current.where(F.col("row_key").startswith(tenant_prefix(tenant, cfg)))
-
-
 def without_tenant(current: DataFrame, tenant: str, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     """Rows of every other tenant, including those sharing the tenant's salt."""
     return current.where(~F.col("row_key").startswith(tenant_prefix(tenant, cfg)))

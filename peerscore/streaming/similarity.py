@@ -7,7 +7,8 @@ Each micro-batch (``foreachBatch``):
 2. finds the cohorts that received attempts;
 3. recomputes those cohorts from every logged attempt up to this batch (so a
    replay sees exactly what the first run saw);
-4. replaces those cohorts' rows in the salt-partitioned result table.
+4. replaces those cohorts' rows in the salt-partitioned result table and, if one is
+   given, in the result store.
 
 The stream's checkpoint records progress; a restart resumes after the last
 committed batch without losing or repeating rows. The final table equals the
@@ -16,6 +17,8 @@ batch job over all rows, whatever the batch split.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +28,9 @@ from peerscore.functions.columns import salt_of
 from peerscore.operators import attempts as att
 from peerscore.operators.results import RESULT_COLUMNS
 from peerscore.plans.similarity import run_on_parsed
-from peerscore.sources.store import replace_partitions
+from peerscore.plans.upkeep import replace_cohorts
+from peerscore.session import cut_lineage
+from peerscore.sources.store import create_partitions, read_store, replace_partitions
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -42,34 +47,39 @@ RESULT_SCHEMA = T.StructType(
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
-    """The current result table of a stream, in result column order."""
+    """A written result table, in result column order."""
     return spark.read.schema(RESULT_SCHEMA).option("basePath", path).parquet(path).select(*RESULT_COLUMNS)
 
 
-def _ensure_table(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([], RESULT_SCHEMA).write.mode("ignore").partitionBy("salt").parquet(path)
+def _stream_results(spark: SparkSession, path: str) -> DataFrame:
+    """The current results of a stream; creates the table when absent."""
+    create_partitions(spark, path, spark.createDataFrame([], RESULT_SCHEMA))
+    return read_store(spark, path, RESULT_SCHEMA).select(*RESULT_COLUMNS)
 
 
-def make_batch_handler(spark: SparkSession, work_dir: str, cfg: SimilarityConfig = DEFAULT):
-    """The ``foreachBatch`` function that maintains ``<work_dir>/results``."""
+def make_batch_handler(
+    spark: SparkSession, work_dir: str, cfg: SimilarityConfig = DEFAULT, store_path: str | None = None
+):
+    """The ``foreachBatch`` function that maintains ``<work_dir>/results`` and the store."""
     log_path = f"{work_dir}/attempts"
     results_path = f"{work_dir}/results"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        _ensure_table(spark, results_path)
         parsed = att.parse_wide(batch, cfg)
         parsed.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
         logged = spark.read.option("basePath", log_path).parquet(log_path).where(F.col("batch_id") <= batch_id)
         fresh = spark.read.parquet(f"{log_path}/batch_id={batch_id}")
         changed = att.good_attempts(fresh).select(*COHORT).distinct()
         cohort_rows = logged.drop("batch_id").join(changed, COHORT, "left_semi")
-        new = run_on_parsed(cohort_rows, cfg).results
+        new = cut_lineage(run_on_parsed(cohort_rows, cfg).results)
         # Every changed cohort's salt is rewritten, also when it lost all matches.
         salts = changed.select(salt_of(F.col("tenant_id"), cfg.salt_buckets).alias("salt")).distinct()
-        current = read_results(spark, results_path).join(F.broadcast(salts), "salt", "left_semi")
+        current = _stream_results(spark, results_path).join(F.broadcast(salts), "salt", "left_semi")
         kept = current.join(changed, COHORT, "left_anti")
         content = kept.unionByName(new.select(*RESULT_COLUMNS))
         replace_partitions(spark, results_path, content, salts)
+        if store_path:
+            replace_cohorts(spark, store_path, new, changed, datetime.now(), cfg)
 
     return handle
 
@@ -80,9 +90,13 @@ def run_similarity_stream(
     work_dir: str,
     cfg: SimilarityConfig = DEFAULT,
     files_per_batch: int | None = None,
+    store_path: str | None = None,
 ) -> DataFrame:
     """Process every file currently under ``source_path`` and return the result table.
 
+    The result store at ``store_path``, if given, must exist; its rows of every cohort
+    that received attempts are replaced.
+
     Uses an available-now trigger: all data present at the start is processed
     in micro-batches, then the query stops. Calling again with the same
     ``work_dir`` resumes from the checkpoint.
@@ -93,11 +107,10 @@ def run_similarity_stream(
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     stream = reader.parquet(source_path)
     query = (
-        stream.writeStream.foreachBatch(make_batch_handler(spark, work_dir, cfg))
+        stream.writeStream.foreachBatch(make_batch_handler(spark, work_dir, cfg, store_path))
         .option("checkpointLocation", f"{work_dir}/checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    _ensure_table(spark, f"{work_dir}/results")
-    return read_results(spark, f"{work_dir}/results")
+    return _stream_results(spark, f"{work_dir}/results")

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerscore.operators import store as ops
+from peerscore.plans import upkeep
 from peerscore.session import scratch_path
 from peerscore.sources import store as io
 
@@ -36,11 +37,51 @@ def test_create_empty_store(spark):
     assert io.read_store(spark, path).count() == 0
 
 
-def test_upsert_replaces_shared_key_and_keeps_others(spark):
-    current = rows(spark, [("161_1_T_a_b", "90.0%"), ("161_1_T_c_d", "85.0%")])
-    new = spark.createDataFrame([("161_1_T_a_b", "95.0%"), ("035_9_T_e_f", "81.0%")], "row_key string, similarity_text string")
-    got = {(r.row_key, r.similarity) for r in ops.upsert_results(current, new).collect()}
-    assert got == {("161_1_T_a_b", "95.0%"), ("161_1_T_c_d", "85.0%"), ("035_9_T_e_f", "81.0%")}
+def results(spark, data):
+    return spark.createDataFrame(data, "row_key string, similarity_text string")
+
+
+def test_upserts_to_one_path_add_up(spark):
+    path = scratch_path(spark, "t-store")
+    io.create_store(spark, path, rows(spark, [("161_1_T_a_b", "90.0%"), ("161_1_T_c_d", "85.0%")]))
+    upkeep.upsert_results(spark, path, results(spark, [("161_1_T_a_b", "95.0%"), ("035_9_T_e_f", "81.0%")]), TS)
+    upkeep.upsert_results(spark, path, results(spark, [("035_9_T_g_h", "82.0%")]), TS)
+    upkeep.upsert_results(spark, path, results(spark, []), TS)
+    assert read(spark, path) == {
+        ("161_1_T_a_b", "95.0%"), ("161_1_T_c_d", "85.0%"), ("035_9_T_e_f", "81.0%"), ("035_9_T_g_h", "82.0%"),
+    }
+
+
+def test_write_stopped_half_way_loses_nothing_and_can_be_repeated(spark, monkeypatch):
+    path = scratch_path(spark, "t-store")
+    before = {("161_1_T_a_b", "90.0%"), ("161_100161_T_c_d", "85.0%"), ("035_2_T_e_f", "80.0%")}
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as m:
+        m.setattr(io, "_commit", stop)
+        with pytest.raises(InterruptedError):
+            io.create_store(spark, path, rows(spark, list(before)))
+    io.create_store(spark, path, rows(spark, list(before)))
+    assert read(spark, path) == before
+    new = results(spark, [("161_1_T_a_b", "95.0%")])
+    with monkeypatch.context() as m:
+        m.setattr(io, "_commit", stop)
+        with pytest.raises(InterruptedError):
+            upkeep.upsert_results(spark, path, new, TS)
+        assert read(spark, path) == before
+    upkeep.upsert_results(spark, path, new, TS)
+    assert read(spark, path) == before - {("161_1_T_a_b", "90.0%")} | {("161_1_T_a_b", "95.0%")}
+    assert io.read_store(spark, path).count() == 3
+
+
+def test_replaced_cohort_holds_only_its_new_results(spark):
+    path = scratch_path(spark, "t-store")
+    io.create_store(spark, path, rows(spark, [("161_100001_T_a_b", "90.0%"), ("161_100001_U_a_b", "85.0%")]))
+    cohort = spark.createDataFrame([("100001", "T")], "tenant_id string, test_id string")
+    upkeep.replace_cohorts(spark, path, results(spark, [("161_100001_T_c_d", "91.0%")]), cohort, TS)
+    assert read(spark, path) == {("161_100001_T_c_d", "91.0%"), ("161_100001_U_a_b", "85.0%")}
 
 
 def test_replace_salts_empties_a_whole_salt(spark):
@@ -56,9 +97,12 @@ def test_replace_salts_empties_a_whole_salt(spark):
 
 
 def test_delete_ignores_padded_and_unknown_keys(spark):
-    current = rows(spark, [("161_1_T_a_b", "90.0%"), ("161_1_T_b_a", "90.0%")])
-    keys = spark.createDataFrame([(" 161_1_T_a_b",), ("161_1_T_b_a",), ("161_1_T_b_a",), ("x",)], "row_key string")
-    assert {r.row_key for r in ops.delete_results(current, keys).collect()} == {"161_1_T_a_b"}
+    path = scratch_path(spark, "t-store")
+    io.create_store(spark, path, rows(spark, [("161_1_T_a_b", "90.0%"), ("161_1_T_b_a", "90.0%")]))
+    keys = spark.createDataFrame([(" 161_1_T_a_b",), ("161_1_T_b_a",), ("161_1_T_b_a",), ("x",), (None,)], "row_key string")
+    upkeep.delete_results(spark, path, keys)
+    upkeep.delete_results(spark, path, keys)
+    assert read(spark, path) == {("161_1_T_a_b", "90.0%")}
 
 
 def test_current_results_take_newest_version(spark):
