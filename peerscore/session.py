@@ -40,8 +40,7 @@ def cut_lineage(df: DataFrame, name: str = "stage") -> DataFrame:
 
     Used before overwriting a location the plan reads from, between rounds of
     iterative jobs, and for intermediate tables read by several consumers.
-    A reliable checkpoint survives executor loss; on the sample data it was
-    about three times faster to write and read back than a Parquet copy.
+    A reliable checkpoint survives executor loss.
     ``name`` labels the stage for readers of the code.
     """
     checkpoint_root(df.sparkSession)
