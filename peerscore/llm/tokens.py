@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 END_ID = 2
 
-CACHE_PIECES = 250_000
+CACHE_PIECES = 200_000
 _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017e"
 _PIECE = re.compile(rf"[ \n\t\r]*(?:[{_LETTERS}0-9]++(?![^\x00-\x7f])|[^ \n\t\r]+)|[ \n\t\r]+")
 _ONE_WORD = re.compile(rf" ?[{_LETTERS}]+")
@@ -62,6 +62,7 @@ class Encoder:
         )
         self._end = np.array([end_id], "<u4").tobytes()
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> Iterator[bytes]:
         for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
@@ -88,9 +89,12 @@ class Encoder:
         missing = set(pieces).difference(known)
         if missing:
             if len(known) > CACHE_PIECES:
-                known.clear()
-                missing = set(pieces)
-            self._learn(missing)
+                # Pieces that are still in use move on to the new table; the others go with the old one.
+                self._older, self._known = known, {}
+                known, missing = self._known, set(pieces)
+            again = {piece for piece in missing if piece in self._older}
+            known.update((piece, self._older[piece]) for piece in again)
+            self._learn(missing - again)
         return b"".join(map(known.__getitem__, pieces)) + self._end
 
 
