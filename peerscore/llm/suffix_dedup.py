@@ -1,17 +1,18 @@
-"""Passages of 50 or more words that occur more than once, by a sparse suffix array.
-
-Of all word positions only minimisers are kept: those whose next words have the
-smallest hash within a window. The choice depends on the words alone, so a repeated
-passage has the same positions wherever it stands, and one of them lies so near its
-beginning that 26 of its words follow. Suffixes whose first 26 words occur once are
-dropped early. The others are sorted by the words that follow, each is compared with
-its neighbours, and matches are extended to both sides. Overlapping matches of a text
-are joined at the end.
+"""Passages of 50 or more words that occur more than once, by the 50-word windows around shared anchors.
+
+Every window of 50 words has an anchor: the word among its first 25 whose next words
+have the smallest hash. The choice depends on the window alone, so equal windows have
+it at the same place, and 26 words from the anchor on, its head, lie in all of them.
+Anchors whose head occurs once are dropped early. Where all anchors with a head have
+equal windows, these are compared as one piece, otherwise each window is a piece of
+its own. Pieces found at several places are repeated, and the first place is the
+original, however many there are.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,6 @@ MIN_WORDS = 50
 WINDOW = 25
 ANCHOR_WORDS = 8
 HEAD = MIN_WORDS - WINDOW + 1
-LEFT = WINDOW - 1
-RIGHT = 28
-NEIGHBOURS = 3
 
 
 def _slide(values: np.ndarray, size: int, choose: np.ufunc, fill: int) -> np.ndarray:
@@ -41,115 +39,100 @@ def _slide(values: np.ndarray, size: int, choose: np.ufunc, fill: int) -> np.nda
     return choose(padded[: len(values)], padded[size - width : size - width + len(values)])
 
 
-def anchors(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes and text numbers of all words, the minimiser positions, and the hash of the 26 words from each."""
+@dataclass
+class Anchors:
+    """Anchors of several texts, each with the neighbouring windows that it belongs to.
+
+    ``windows`` has the hashes of all windows in their order. Per anchor, ``first`` and
+    ``n`` tell which are its own, ``start`` is the word of its text where they begin,
+    and ``whole`` is a hash of all words in them.
+    """
+
+    of: np.ndarray
+    head: np.ndarray
+    whole: np.ndarray
+    start: np.ndarray
+    first: np.ndarray
+    n: np.ndarray
+    windows: np.ndarray
+
+
+def anchors(texts: Texts) -> Anchors:
+    """All anchors, in the order of the texts; none in texts with fewer than 50 words."""
     start, end, of = texts.words()
     words = texts.hashes(start, end)
-    heads, begins = shingles(words, of, HEAD)
-    if not len(heads):
-        return words, of, np.zeros(0, np.int64), heads
+    found, begins = shingles(words, of, HEAD)
+    heads = np.zeros(len(words), np.uint64)
+    heads[begins] = found
+    # Two overlapping heads cover a window.
+    at = np.flatnonzero(begins[: -(WINDOW - 1)] & begins[WINDOW - 1 :])
+    windows = mix(heads[at] * np.uint64(3) + heads[at + WINDOW - 1])
     most = 2**64 - 1
     order = np.full(len(words), most, np.uint64)
-    found, begin = shingles(words, of, ANCHOR_WORDS)
-    order[begin] = found
+    found, begins = shingles(words, of, ANCHOR_WORDS)
+    order[begins] = found
     least = _slide(order, WINDOW, np.minimum, most)
-    # A position is a minimiser if it is the least of any of the windows that end in it or behind it.
+    # Only words that are the least of some window can be anchors.
     above = _slide(np.concatenate([np.zeros(WINDOW - 1, np.uint64), least]), WINDOW, np.maximum, 0)[: len(words)]
-    chosen = begins & (above == order)
-    return words, of, np.flatnonzero(chosen), heads[chosen[begins]]
+    chosen = np.flatnonzero(above == order)
+    place = np.searchsorted(chosen, at)
+    while (other := order[chosen[place]] != least[at]).any():
+        place += other
+    first = np.flatnonzero(np.diff(place, prepend=-1))
+    n = np.diff(first, append=len(at))
+    # The first and the last window overlap, so they hold all words of those between them.
+    whole = mix(mix(windows[first] * np.uint64(5) + windows[first + n - 1]) + n.astype(np.uint64))
+    text = of[at[first]]
+    return Anchors(text, heads[chosen[place[first]]], whole, at[first] - np.searchsorted(of, text), first, n, windows)
 
 
-def _suffix_heads(texts: DataFrame) -> DataFrame:
-    """(key, head) of every minimiser position of a (key, text) table."""
+def _heads(texts: DataFrame) -> DataFrame:
+    """(key, head, whole) of every anchor of a (key, text) table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, _, block in blocks(batch.column(1)):
-                _, of, at, heads = anchors(block)
-                key = batch.column(0).take(pa.array(of[at] + i))
-                yield pa.record_batch([key, pa.array(heads.view(np.int64))], ["key", "head"])
+                found = anchors(block)
+                key = batch.column(0).take(pa.array(found.of + i))
+                columns = [key, pa.array(found.head.view(np.int64)), pa.array(found.whole.view(np.int64))]
+                yield pa.record_batch(columns, ["key", "head", "whole"])
 
-    return texts.mapInArrow(run, "key long, head long")
+    return texts.mapInArrow(run, "key long, head long, whole long")
 
 
-_SUFFIX = T.ArrayType(
-    T.StructType(
-        [
-            T.StructField("head", T.LongType()),
-            T.StructField("at", T.LongType()),
-            T.StructField("before", T.BinaryType()),
-            T.StructField("after", T.BinaryType()),
-        ]
-    )
-)
+_PIECE = T.StructType([T.StructField(c, T.LongType()) for c in ("hash", "start", "n")])
 
 
-@F.arrow_udf(_SUFFIX)
-def _suffixes(texts: pa.Array, heads: pa.Array) -> pa.Array:
-    """Position and surroundings of the suffixes of each text with the given heads.
+@F.arrow_udf(T.ArrayType(_PIECE))
+def _pieces(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """Pieces of each text at the anchors with the wanted heads: hash, first word and number of windows.
 
-    Surrounding words are two-byte marks, nearest first, and 0 beyond the text.
+    ``wanted`` has structs (head, differ); where the windows of a head differ, each is a piece.
     """
     out = []
     for i, j, block in blocks(texts):
-        words, of, at, found = anchors(block)
-        marks = (words % np.uint64(65535) + np.uint64(1)).astype(">u2")
-        first = np.searchsorted(of, np.arange(len(block) + 1))
-        wanted = heads.slice(i, j - i)
-        text = np.repeat(np.arange(len(block)), wanted.value_lengths().to_numpy())
-        asked = mix(wanted.flatten().to_numpy().view(np.uint64) + mix(text.astype(np.uint64)))
-        keep = np.isin(mix(found + mix(of[at].astype(np.uint64))), asked)
-        at, found = at[keep], found[keep]
-        low, high = first[of[at]], first[of[at] + 1]
-        marks = np.append(marks, np.zeros(1, ">u2"))
-        back = at[:, None] - 1 - np.arange(LEFT)
-        ahead = at[:, None] + HEAD + np.arange(RIGHT)
-        before = marks[np.where(back >= low[:, None], back, len(marks) - 1)]
-        after = marks[np.where(ahead < high[:, None], ahead, len(marks) - 1)]
+        found = anchors(block)
+        heads = wanted.slice(i, j - i)
+        text = np.repeat(np.arange(len(block)), heads.value_lengths().to_numpy())
+        heads = heads.flatten()
+        asked = mix(heads.field("head").to_numpy().view(np.uint64) + mix(text.astype(np.uint64)))
+        order = np.argsort(asked)
+        asked, differ = asked[order], heads.field("differ").to_numpy(zero_copy_only=False)[order]
+        own = mix(found.head + mix(found.of.astype(np.uint64)))
+        at = np.minimum(np.searchsorted(asked, own), len(asked) - 1)
+        kept, single = asked[at] == own, differ[at]
+        anchor = np.repeat(np.arange(len(own)), found.n)
+        behind = np.arange(len(anchor)) - found.first[anchor]
+        taken = np.flatnonzero(kept[anchor] & (single[anchor] | (behind == 0)))
+        anchor, behind = anchor[taken], behind[taken]
         fields = [
-            pa.array(found.view(np.int64)),
-            pa.array(at - low),
-            pa.array([x.tobytes() for x in before], pa.binary()),
-            pa.array([x.tobytes() for x in after], pa.binary()),
+            pa.array(np.where(single[anchor], found.windows[taken], found.whole[anchor]).view(np.int64)),
+            pa.array(found.start[anchor] + behind),
+            pa.array(np.where(single[anchor], 1, found.n[anchor])),
         ]
-        ends = np.searchsorted(of[at], np.arange(len(block) + 1)).astype(np.int32)
-        out.append(pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(fields, [f.name for f in _SUFFIX.elementType])))
-    return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct([])))
-
-
-def _common(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """Number of leading marks that rows of two matrices have in common."""
-    differ = np.column_stack([(a != b) | (a == 0), np.ones(len(a), bool)])
-    return np.argmax(differ, axis=1)
-
-
-def _matches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare sorted suffixes with their neighbours and return how far the long matches of each reach."""
-    kept = None
-    for batch in batches:
-        if kept is not None:
-            batch = pa.Table.from_batches([kept, batch]).combine_chunks().to_batches()[0]
-        kept = batch.slice(max(0, batch.num_rows - NEIGHBOURS))
-        n = batch.num_rows
-        head, key, at = (batch.column(k).to_numpy() for k in (0, 1, 2))
-        before = np.frombuffer(b"".join(batch.column(3).to_pylist()), ">u2").reshape(n, LEFT)
-        after = np.frombuffer(b"".join(batch.column(4).to_pylist()), ">u2").reshape(n, RIGHT)
-        left, right, copy = np.zeros(n, np.int64), np.zeros(n, np.int64), np.zeros(n, bool)
-        for step in range(1, min(NEIGHBOURS, n - 1) + 1):
-            a, b = np.arange(n - step), np.arange(step, n)
-            same = head[a] == head[b]
-            a, b = a[same], b[same]
-            back, ahead = _common(before[a], before[b]), _common(after[a], after[b])
-            long = back + HEAD + ahead >= MIN_WORDS
-            for x, y in ((a[long], b[long]), (b[long], a[long])):
-                left[x] = np.maximum(left[x], back[long])
-                right[x] = np.maximum(right[x], ahead[long])
-                copy[x] |= (key[y] < key[x]) | ((key[y] == key[x]) & (at[y] < at[x]))
-        found = left + right > 0
-        yield pa.record_batch(
-            [pa.array(key[found]), pa.array((at - left)[found]), pa.array((at + HEAD + right)[found]), pa.array(copy[found])],
-            ["key", "start_word", "end_word", "copy"],
-        )
+        ends = np.searchsorted(found.of[anchor], np.arange(len(block) + 1)).astype(np.int32)
+        out.append(pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(fields, _PIECE.names)))
+    return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct([(c, pa.int64()) for c in _PIECE.names])))
 
 
 def repeated_passages(documents: DataFrame) -> DataFrame:
@@ -162,18 +145,20 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     one document.
     """
     texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
-    heads = cut_lineage(_suffix_heads(texts.select("key", "text")))
-    repeated = heads.groupBy("head").agg(F.count("*").alias("n")).where("n > 1").select("head")
-    wanted = heads.join(repeated, "head").groupBy("key").agg(F.collect_set("head").alias("heads"))
-    suffixes = (
-        texts.join(wanted, "key")
-        .select("key", F.explode(_suffixes("text", "heads")).alias("s"))
-        .select("s.head", "key", "s.at", "s.before", "s.after")
-    )
-    matches = suffixes.repartition("head").sortWithinPartitions("head", "after", "key", "at").mapInArrow(
-        _matches, "key long, start_word long, end_word long, copy boolean"
+    heads = cut_lineage(_heads(texts.select("key", "text")))
+    repeated = heads.groupBy("head").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
+    repeated = repeated.where("n > 1").select("head", "differ")
+    wanted = heads.join(repeated, "head").groupBy("key").agg(F.collect_set(F.struct("head", "differ")).alias("wanted"))
+    pieces = texts.join(wanted, "key").select("key", F.explode(_pieces("text", "wanted")).alias("p")).select("key", "p.*")
+    pieces = cut_lineage(pieces)
+    place = F.struct("key", "start")
+    first = pieces.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("_last")).where("first != _last")
+    matches = pieces.join(first.drop("_last"), "hash").select(
+        "key",
+        F.col("start").alias("start_word"),
+        (F.col("start") + F.col("n") + MIN_WORDS - 1).alias("end_word"),
+        (F.col("first") != place).alias("copy"),
     )
-    matches = cut_lineage(matches)
     of_text = Window.partitionBy("key").orderBy("start_word", "end_word")
     reach = F.max("end_word").over(of_text.rowsBetween(Window.unboundedPreceding, -1))
     parts = matches.withColumn("_new", F.coalesce(F.col("start_word") > reach, F.lit(True)).cast("int"))
