@@ -16,7 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,14 +135,48 @@ def _pieces(texts: pa.Array, wanted: pa.Array) -> pa.Array:
     return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct([(c, pa.int64()) for c in _PIECE.names])))
 
 
+_SPAN = T.StructType(
+    [T.StructField("start_word", T.LongType()), T.StructField("end_word", T.LongType()), T.StructField("copy", T.BooleanType())]
+)
+
+
+@F.arrow_udf(T.ArrayType(_SPAN))
+def _spans(matches: pa.Array) -> pa.Array:
+    """Join the matches (start_word, end_word, copy) of each text to spans of originals and of copies.
+
+    Words that lie in both belong to the original, so that it stays whole.
+    """
+    sizes, parts = [0], []
+    every = matches.flatten()
+    columns = [every.field(c).to_numpy(zero_copy_only=False) for c in _SPAN.names]
+    ends = np.cumsum(matches.value_lengths().to_numpy())
+    for a, b in zip([0, *ends[:-1]], ends, strict=True):
+        start, end, copy = (c[a:b] for c in columns)
+        low, size = start.min(), end.max() - start.min() + 1
+
+        def inside(chosen: np.ndarray) -> np.ndarray:
+            opened = np.bincount(start[chosen] - low, minlength=size)
+            return np.cumsum(opened - np.bincount(end[chosen] - low, minlength=size)) > 0
+
+        kind = np.where(inside(~copy), 2, inside(copy))
+        change = np.flatnonzero(np.diff(kind, prepend=0))
+        first = change[kind[change] > 0]
+        parts.append((first + low, change[np.searchsorted(change, first) + 1] + low, kind[first] == 1))
+        sizes.append(len(first))
+    columns = [np.concatenate(c) for c in zip(*parts, strict=True)] or [[]] * 3
+    fields = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.bool_()), strict=True)]
+    return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.StructArray.from_arrays(fields, _SPAN.names))
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Word spans of passages of at least 50 words that occur elsewhere, in this or another text.
 
     Needs ``doc_id`` and ``text``; returns (doc_id, start_word, end_word, copy) with the
     end exclusive, and no row for texts without such passages (null and empty ones
-    among them). ``copy`` is false for an occurrence that is to stay when the others
-    are removed. Words are compared with their case. Rows equal in doc_id and text are
-    one document.
+    among them). ``copy`` is true for words to remove: another place holds them too,
+    in a passage that stays whole. Words to keep and words to remove have spans of their
+    own, also where they touch. Words are compared with their case. Rows equal in doc_id
+    and text are one document.
     """
     texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
     heads = cut_lineage(_heads(texts.select("key", "text")))
@@ -159,12 +193,7 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
         (F.col("start") + F.col("n") + MIN_WORDS - 1).alias("end_word"),
         (F.col("first") != place).alias("copy"),
     )
-    of_text = Window.partitionBy("key").orderBy("start_word", "end_word")
-    reach = F.max("end_word").over(of_text.rowsBetween(Window.unboundedPreceding, -1))
-    parts = matches.withColumn("_new", F.coalesce(F.col("start_word") > reach, F.lit(True)).cast("int"))
-    parts = parts.withColumn("_part", F.sum("_new").over(of_text.rowsBetween(Window.unboundedPreceding, 0)))
-    spans = parts.groupBy("key", "_part").agg(
-        F.min("start_word").alias("start_word"), F.max("end_word").alias("end_word"), F.max("copy").alias("copy")
-    )
+    matches = matches.groupBy("key").agg(F.collect_list(F.struct("start_word", "end_word", "copy")).alias("matches"))
+    spans = matches.select("key", F.inline(_spans("matches")))
     ids = texts.select("key", "doc_id").distinct()
     return ids.join(spans, "key").select("doc_id", "start_word", "end_word", "copy")
