@@ -25,7 +25,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFr
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove runs of lines that occur earlier, and documents of which nothing is left."""
-    shortened = line_dedup.remove_repeated_chunks(docs).where("n_removed = 0 or text != ''")
+    shortened = line_dedup.remove_repeated_lines(docs).where("n_removed = 0 or text != ''")
     length = F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return shortened.withColumn("n_chars", length.cast("long")).select(*docs.columns)
 

@@ -74,7 +74,7 @@ def jaccard_join(spark: SparkSession, base_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every document's text without the runs of lines that occur earlier in the corpus."""
     documents = load(spark, base_dir, "documents").select("doc_id", "text")
-    return repeated_lines.remove_repeated_chunks(documents)
+    return repeated_lines.remove_repeated_lines(documents)
 
 
 def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
