@@ -3,7 +3,8 @@
 The probability of a word mixes three estimates: its share after the word before it,
 its share in the training texts, and an even share. The weights depend on how often
 the word before was seen, in buckets of doubling width, and expectation-maximisation
-learns them from held-out texts.
+learns them from the training texts, where each word is left out of the counts that
+predict it. Held-out texts are scored only.
 
 Word and pair counts grow with the corpus, so no task ever holds all of them. Texts
 are gathered into blocks of a few megabytes. A block asks for the totals of the
@@ -201,10 +202,10 @@ def bucket(before: np.ndarray) -> np.ndarray:
 def fit_weights(cells: np.ndarray, counts: np.ndarray, even: float) -> np.ndarray:
     """Weights of pair, word and even share for every bucket, by expectation-maximisation.
 
-    ``cells`` has a row (bucket, pair step, word step) for each kind of held-out token
+    ``cells`` has a row (bucket, pair step, word step) for each kind of left-out token
     and ``counts`` how many there are. A step is a negative logarithm to the base 2 in
-    units of 1 / STEPS, or -1 for a probability of 0. Buckets without held-out tokens
-    get the weights of all buckets together.
+    units of 1 / STEPS, or -1 for a probability of 0. Buckets without tokens get the
+    weights of all buckets together, and without any token only the even share counts.
     """
 
     def learn(rows: np.ndarray) -> np.ndarray:
@@ -217,7 +218,7 @@ def fit_weights(cells: np.ndarray, counts: np.ndarray, even: float) -> np.ndarra
         return np.maximum(weights, 1e-6) / np.maximum(weights, 1e-6).sum()
 
     if not len(cells):
-        return np.tile([0.4, 0.5, 0.1], (65, 1))
+        return np.tile([0.0, 0.0, 1.0], (65, 1))
     out = np.tile(learn(np.ones(len(cells), bool)), (65, 1))
     for b in np.unique(cells[:, 0]):
         out[b] = learn(cells[:, 0] == b)
@@ -227,8 +228,8 @@ def fit_weights(cells: np.ndarray, counts: np.ndarray, even: float) -> np.ndarra
 def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     """Log10 probability of every text, under the interpolated model and under single words with add-one counts.
 
-    Needs ``doc_id`` and ``text``; rows where ``held_out`` is true aren't counted and
-    set the weights. Words ignore the case of A to Z, and each text ends with a token
+    Needs ``doc_id`` and ``text``; rows where ``held_out`` is true are neither
+    counted nor used for the weights. Words ignore the case of A to Z, and each text ends with a token
     of its own; null and empty texts have that token only. Returns (doc_id, held_out,
     n_tokens, n_known, train_tokens, base_score, score), one row per input row.
     Without training texts every token has an even share.
@@ -256,18 +257,19 @@ def score_documents(documents: DataFrame, held_out: Column) -> DataFrame:
     def shares(found: Estimates) -> tuple[np.ndarray, np.ndarray]:
         return found.pair / np.maximum(found.before, 1), found.word / max(tokens, 1)
 
-    def held_out_cells(block: pa.Table, answer: pa.Table) -> pa.Table:
+    def left_out_cells(block: pa.Table, answer: pa.Table) -> pa.Table:
         _, _, found = looked_up(block, answer)
+        found = Estimates(found.word - 1, found.before - 1, found.pair - 1)
         steps = [np.where(p > 0, np.rint(-STEPS * np.log2(np.maximum(p, 1e-300))), -1) for p in shares(found)]
         cells, n = np.unique(np.column_stack([bucket(found.before), *steps]).astype(np.int32), axis=0, return_counts=True)
         return pa.table({"bucket": cells[:, 0], "pair": cells[:, 1], "word": cells[:, 2], "n": n})
 
     # At most a few hundred steps in each direction and 64 buckets, however many tokens there are.
     cells = (
-        table.where("held_out")
+        table.where("not held_out")
         .groupBy("block")
-        .cogroup(answers.join(table.where("held_out").select("block"), "block", "left_semi").groupBy("block"))
-        .applyInArrow(held_out_cells, "bucket int, pair int, word int, n long")
+        .cogroup(answers.join(table.where("not held_out").select("block"), "block", "left_semi").groupBy("block"))
+        .applyInArrow(left_out_cells, "bucket int, pair int, word int, n long")
         .groupBy("bucket", "pair", "word")
         .agg(F.sum("n").alias("n"))
         .toArrow()
