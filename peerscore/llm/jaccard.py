@@ -258,15 +258,8 @@ def _linked(pairs: DataFrame, about: DataFrame, documents: DataFrame) -> DataFra
     )
 
 
-def jaccard_components(documents: DataFrame) -> DataFrame:
-    """Group documents that are connected by links of similarity 0.8 or more.
-
-    Needs ``doc_id`` and ``text``; returns (doc_id, n_shingles, component_id), one row
-    per input row, where the component is the smallest doc_id that links reach. Words
-    are compared without the case of A to Z. Texts without words link with nothing;
-    their component is their own doc_id. Rows with a null doc_id take part and get
-    the smallest doc_id of their component, null if there is none.
-    """
+def _grouped(documents: DataFrame) -> DataFrame:
+    """(doc_id, text_key, n_shingles, _group) of every row; the group is null for texts without words."""
     nodes = cut_lineage(_nodes(documents))
     about = cut_lineage(
         nodes.where("node is not null")
@@ -279,7 +272,19 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
     links = links.union(_linked(_unconnected(shared, components(links)), about, documents))
     groups = components(links)
     grouped = nodes.join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
-    grouped = cut_lineage(grouped.select("doc_id", "n_shingles", "_group"))
+    return cut_lineage(grouped.select("doc_id", "text_key", "n_shingles", "_group"))
+
+
+def jaccard_components(documents: DataFrame) -> DataFrame:
+    """Group documents that are connected by links of similarity 0.8 or more.
+
+    Needs ``doc_id`` and ``text``; returns (doc_id, n_shingles, component_id), one row
+    per input row, where the component is the smallest doc_id that links reach. Words
+    are compared without the case of A to Z. Texts without words link with nothing;
+    their component is their own doc_id. Rows with a null doc_id take part and get
+    the smallest doc_id of their component, null if there is none.
+    """
+    grouped = _grouped(documents)
     least = grouped.where("_group is not null").groupBy("_group").agg(F.min("doc_id").alias("_least"))
     return grouped.join(least, "_group", "left").select(
         "doc_id", "n_shingles", F.when(F.col("_group").isNull(), F.col("doc_id")).otherwise(F.col("_least")).alias("component_id")
@@ -289,18 +294,20 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
 def keep_one_of_each_group(documents: DataFrame) -> DataFrame:
     """The document with the smallest doc_id of every group of linked documents, with all columns.
 
-    Of rows equal in doc_id and text one stays. A row with a null doc_id stays unless
-    its group has another doc_id.
+    Rows are told apart by doc_id and text together, and of equal ones one stays. A
+    null doc_id counts as the largest, so a group has one such row left if it has no
+    other. Texts without words are in no group and stay.
     """
-    placed = jaccard_components(documents)
-    dropped = placed.where("doc_id != component_id or doc_id is null and component_id is not null")
-    dropped = cut_lineage(dropped.select(F.coalesce("doc_id", F.lit(0)).alias("_id"), F.isnull("doc_id").alias("_null")).distinct())
+    grouped = _grouped(documents).where("_group is not null")
+    place = F.struct(F.isnull("doc_id").alias("_null"), F.coalesce("doc_id", F.lit(0)).alias("_id"), F.col("text_key").alias("_text"))
+    least = grouped.groupBy("_group").agg(F.min(place).alias("_least"))
+    dropped = grouped.withColumn("_place", place).join(least, "_group").where("_place != _least").select("_place.*").distinct()
     copy = F.row_number().over(Window.partitionBy("_id", "_null", "_text").orderBy("_text"))
     return (
         documents.withColumn("_id", F.coalesce("doc_id", F.lit(0)))
         .withColumn("_null", F.isnull("doc_id"))
         .withColumn("_text", F.xxhash64("text"))
-        .join(dropped, ["_id", "_null"], "left_anti")
+        .join(cut_lineage(dropped), ["_id", "_null", "_text"], "left_anti")
         .withColumn("_copy", copy)
         .where("_copy = 1")
         .select(*documents.columns)
