@@ -27,6 +27,28 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = (*BASE_KINDS, "iban", "ssn")
 LOCAL = f"A-Za-z0-9._%+{JOIN}-"
 PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
+# Length of a bank account number by country.
+ACCOUNT_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FK|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU|YE",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+ACCOUNT = "|".join(f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{n - 4}}}" for n, codes in ACCOUNT_COUNTRIES.items())
 
 # Which texts may hold a kind, what joins its parts, and its pattern once they are joined.
 CANDIDATE = {
@@ -46,7 +68,7 @@ PATTERN = {
     "ip": r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": f"[0-9][0-9{JOIN}]++",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    "iban": "(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])",
+    "iban": f"(?<![A-Za-z0-9])(?:{ACCOUNT})(?![A-Za-z0-9])",
     "ssn": "(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])",
 }
 # Words that name a kind of data, in lower case.
@@ -122,13 +144,17 @@ def _proposed(prepared: Column, kind: str) -> Column:
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["value"])
-        before = F.substring(pair["gap"], -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS)
+        before = _last(F.concat(state["tail"], _last(pair["gap"])))
         spans = F.array_append(state["spans"], _span(start, end, pair["value"], before))
-        return F.struct(end.alias("at"), spans.alias("spans"))
+        return F.struct(end.alias("at"), spans.alias("spans"), _last(F.concat(before, pair["value"])).alias("tail"))
 
     def within_run(found: Column, i: Column) -> Column:
         none = F.array().cast("array<struct<start:int,end:int,value:string,before:string>>")
-        zero = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+        # Every match has a character, so as many matches as the context has characters reach far enough back.
+        earlier = F.slice(found, i * RUN + 1 - CONTEXT_CHARACTERS, F.lit(CONTEXT_CHARACTERS))
+        tail = F.array_join(F.transform(earlier, lambda p: F.concat(_last(p["gap"]), _last(p["value"]))), "")
+        tail = F.when(i > 0, _last(tail)).otherwise("")
+        zero = F.struct(F.lit(0).alias("at"), none.alias("spans"), tail.alias("tail"))
         return F.aggregate(F.slice(found, i * RUN + 1, F.lit(RUN)), zero, add)
 
     def run_starts(runs: Column) -> Column:
@@ -153,6 +179,11 @@ def _proposed(prepared: Column, kind: str) -> Column:
     return _with(runs, lambda r: F.flatten(F.zip_with(r, run_starts(r), moved)))
 
 
+def _last(text: Column) -> Column:
+    """The end of a text, as long as the context of a match."""
+    return F.substring(text, -CONTEXT_CHARACTERS, CONTEXT_CHARACTERS)
+
+
 def _span(start: Column, end: Column, value: Column, before: Column) -> Column:
     return F.struct(start.alias("start"), end.alias("end"), value.alias("value"), before.alias("before"))
 
