@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, scratch_path
 from ..sources.tables import load
-from . import embedding_dedup, interpolation, jaccard, mixing, packing, quality, suffix_dedup, token_files
+from . import embedding_dedup, interpolation, jaccard, merkle, mixing, packing, quality, sharding, suffix_dedup, token_files
 from . import line_dedup as repeated_lines
 from . import personal_data as pii
+from . import vector_codes as codes
+from .small import broadcast_if_small
 from .tokens import token_ids
 
 
@@ -92,3 +94,43 @@ def language_model_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Places of all passages of at least 50 words that occur more than once in the corpus."""
     return suffix_dedup.repeated_passages(load(spark, base_dir, "documents"))
+
+
+def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Shard of every document among 40, and its slot there; shards differ by at most one document."""
+    text = F.coalesce("text", F.lit(""))
+    documents = load(spark, base_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    return sharding.assign_shards(cut_lineage(documents), ["doc_id"], shards=40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def dataset_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hashes and proofs of all documents, checked against texts of which half have lost their line breaks."""
+    one_line = F.replace("text", F.lit("\n"), F.lit(""))
+    changed = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, one_line).otherwise(F.col("text"))
+    known = ["doc_id", "source", "lang", "n_chars"]
+    leaves = load(spark, base_dir, "documents").select(
+        "doc_id",
+        "source",
+        merkle.row_hash(map(F.col, [*known, "text"])).alias("leaf"),
+        merkle.row_hash([*map(F.col, known), changed]).alias("offered"),
+    )
+    return merkle.manifest(leaves).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"), "folded_root", "verified"
+    )
+
+
+def vector_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Code and error of every vector, the error of its label, and a digest of the codebooks."""
+    vectors = load(spark, base_dir, "embeddings").withColumnRenamed("embedding", "vector")
+    coded, codebooks = codes.compress(vectors)
+    coded = cut_lineage(coded)
+    errors = broadcast_if_small(coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")))
+    digits = F.transform("codes", lambda c: F.lower(F.lpad(F.hex(c), 2, "0")))
+    listed = ",".join(map(str, codebooks.ravel().tolist()))
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error", F.sha2(F.lit(listed), 256).alias("codebooks_sha256")
+    )
