@@ -23,6 +23,7 @@ from peerscore.operators import store as store_ops
 from peerscore.plans import similarity, sweep, upkeep
 from peerscore.session import cut_lineage, scratch_path
 from peerscore.sources import assessments as scans
+from peerscore.sources import attempt_log
 from peerscore.sources import cells as cell_src
 from peerscore.sources import store as store_io
 from peerscore.sources.tables import load, spread
@@ -274,7 +275,7 @@ def _upsert_into_store(
     """Upsert ``new`` results into a store seeded from the stored versions; return the store."""
     store_io.create_store(spark, store_path, load(spark, base_dir, "match_store"))
     upkeep.upsert_results(spark, store_path, new, version)
-    return store_ops.current_results(store_io.read_store(spark, store_path))
+    return upkeep.current_store(spark, store_path)
 
 
 def find_similar_people(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -315,6 +316,30 @@ def incremental_similarity(spark: SparkSession, base_dir: str) -> DataFrame:
     return written
 
 
+def match_new_batch(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Match the attempts of the long cell export against everyone assessed so far.
+
+    The assessments are batch 0 of an attempt log in ``work_dir`` (a new folder if not
+    given) and the export is batch 1. Only the buckets of the cohorts that it touches are
+    read back; their results are upserted into the store. Rejected rows of the export are
+    set aside with their reason. Returns the results of the touched cohorts.
+    """
+    work = work_dir or scratch_path(spark, "new-batch")
+    attempt_log.write_batch(att.good_attempts(_parsed_once(spark, base_dir)), f"{work}/attempts", 0)
+    cells = cell_src.latest_cells(load(spark, base_dir, "score_cells"))
+    parsed = cut_lineage(att.parse_score_lists(cell_src.cells_to_attempts(cells)))
+    rejected = parsed.where(F.col("reason").isNotNull())
+    rejected.select("source_key", "reason", "bad_value").write.partitionBy("reason").parquet(f"{work}/rejected")
+    att.reason_counts(rejected).write.parquet(f"{work}/rejection-counts")
+    fresh = att.good_attempts(parsed)
+    attempt_log.write_batch(fresh, f"{work}/attempts", 1, replaced_keys=parsed)
+    touched = cut_lineage(fresh.select(*COHORT).distinct())
+    whole = attempt_log.read_cohorts(spark, f"{work}/attempts", touched, 1)
+    written = _write_results(spark, similarity.results_of_attempts(whole), "new-batch-results")
+    _upsert_into_store(spark, base_dir, written, f"{work}/store")
+    return written
+
+
 def incremental_cross_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Results of the whole table whose chosen match involves a recently loaded attempt."""
     assessments = _assessments(spark, base_dir)
@@ -408,7 +433,7 @@ def maintain_result_store(
         window = scans.scan_incremental(_assessments(spark, base_dir), days, as_of)
         upkeep.upsert_results(spark, path, cut_lineage(_results_of(window)), as_of)
         upkeep.delete_results(spark, path, requests.where(F.col("requested_at") < F.lit(as_of)))
-    return store_ops.current_results(store_io.read_store(spark, path)).select("row_key", "similarity")
+    return upkeep.current_store(spark, path).select("row_key", "similarity")
 
 
 def delete_results(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -416,12 +441,14 @@ def delete_results(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "store")
     store_io.create_store(spark, path, load(spark, base_dir, "match_store"))
     upkeep.delete_results(spark, path, load(spark, base_dir, "removal_requests"))
-    return store_ops.current_results(store_io.read_store(spark, path)).select("row_key", "similarity")
+    return upkeep.current_store(spark, path).select("row_key", "similarity")
 
 
 def lookup_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored matches for each lookup request."""
-    return store_ops.lookup_results(_current_store(spark, base_dir), load(spark, base_dir, "match_lookups"))
+    """Stored matches for each lookup request, read from the requested tenants' salts only."""
+    path = scratch_path(spark, "store")
+    store_io.create_store(spark, path, load(spark, base_dir, "match_store"))
+    return upkeep.lookup_results(spark, path, load(spark, base_dir, "match_lookups"))
 
 
 def removal_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -459,21 +486,27 @@ def tenant_results(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "store")
     store_io.create_store(spark, path, load(spark, base_dir, "match_store"))
     prefix = store_ops.tenant_prefix(EXAMPLE_TENANT)
-    part = store_io.read_salts(spark, path, [prefix.split("_")[0]])
+    part = store_io.read_store(spark, path).where(F.col("salt") == prefix.split("_")[0])
     return store_ops.current_results(part.where(F.col("row_key").startswith(prefix)))
 
 
 def delete_tenant_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The store after removing one tenant, rewriting only its salt partition."""
+    """The store after removing one tenant; others that share its salt stay."""
     path = scratch_path(spark, "store")
     store_io.create_store(spark, path, load(spark, base_dir, "match_store"))
-    prefix = store_ops.tenant_prefix(EXAMPLE_TENANT)
-    salt = prefix.split("_")[0]
-    part = store_ops.current_results(store_io.read_salts(spark, path, [salt]))
-    keep = store_ops.without_tenant(part, EXAMPLE_TENANT)
-    salts = spark.createDataFrame([(salt,)], "salt string")
-    store_io.replace_salts(spark, path, keep, salts)
-    return store_ops.current_results(store_io.read_store(spark, path)).select("row_key", "similarity")
+    kept = store_ops.without_tenant(upkeep.current_store(spark, path), EXAMPLE_TENANT)
+    store_io.replace_store(path, store_io.with_salt(kept))
+    return store_io.read_store(spark, path).select("row_key", "similarity")
+
+
+def repair_result_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The store after every match was restored to both directions under one label.
+
+    Directions that were deleted on request stay deleted.
+    """
+    path = scratch_path(spark, "store")
+    store_io.create_store(spark, path, load(spark, base_dir, "match_store"))
+    return upkeep.repair_mirrors(spark, path, load(spark, base_dir, "removal_requests"))
 
 
 # Reports -----------------------------------------------------------------------

@@ -8,11 +8,13 @@ aggregations keyed by ``row_key`` or by the parsed cohort.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscore.config import COHORT, DEFAULT, SimilarityConfig
-from peerscore.functions.columns import pad_id, parse_result_key
+from peerscore.functions.columns import pad_id, parse_result_key, salt_of
 
 
 def current_results(versions: DataFrame) -> DataFrame:
@@ -51,6 +53,13 @@ def without_tenant(current: DataFrame, tenant: str, cfg: SimilarityConfig = DEFA
     return current.where(~F.col("row_key").startswith(tenant_prefix(tenant, cfg)))
 
 
+def lookup_salts(lookups: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
+    """The distinct salts under which the requested tenants' matches are stored (at most ``salt_buckets``)."""
+    salts = lookups.select(salt_of(F.col("tenant_id"), cfg.salt_buckets).alias("salt")).distinct()
+    # True for every salt, but Spark prunes partitions only by a side that has a filter.
+    return F.broadcast(salts.where(F.col("salt").rlike("^[0-9]{3}$")))
+
+
 def lookup_results(current: DataFrame, lookups: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     """Stored matches for each request of a tenant, optionally a test and a person.
 
@@ -109,13 +118,53 @@ def removal_audit(current: DataFrame, requests: DataFrame) -> DataFrame:
     return both.select("row_key", status.alias("status"), "requests", "last_requested_at")
 
 
+def mirror_key(row_key: Column) -> Column:
+    """The key of the same match in the other direction; null for keys of fewer than five fields."""
+    fields = F.split(row_key, "_")
+    n = F.size(fields)
+    swapped = F.concat(F.slice(fields, 1, n - 2), F.array(F.get(fields, n - 1), F.get(fields, n - 2)))
+    return F.when(n >= 5, F.array_join(swapped, "_"))
+
+
 def asymmetric_matches(current: DataFrame) -> DataFrame:
     """Stored matches whose mirrored row (user and other swapped) is missing."""
-    k = parse_result_key(F.col("row_key"))
-    mirror = F.concat_ws("_", k["salt"], k["tenant_id"], k["test_id"], k["other_user_id"], k["user_id"])
-    rows = current.where(k["fields"] >= 5).select("row_key", mirror.alias("mirror_key"), "similarity")
+    rows = current.select("row_key", mirror_key(F.col("row_key")).alias("mirror_key"), "similarity")
     keys = current.select(F.col("row_key").alias("mirror_key"))
-    return rows.join(keys, "mirror_key", "left_anti").select("row_key", "mirror_key", "similarity")
+    found = rows.where("mirror_key is not null").join(keys, "mirror_key", "left_anti")
+    return found.select("row_key", "mirror_key", "similarity")
+
+
+def repair_mirrors(current: DataFrame, deleted: DataFrame) -> DataFrame:
+    """Current results with every match in both directions under one label.
+
+    A missing direction is added with the label of the other one, unless its key is
+    among ``deleted`` (row_key), so that a deletion stays. Where both directions have
+    labels, the later one counts, and the greater one in byte order if they are equally
+    old. Repairing repaired results changes nothing. Returns row_key, similarity,
+    cell_ts (of the label's origin) and repair: ``added``, ``relabelled`` or ``none``.
+
+    Both directions of a match meet in one group of at most two rows, so this takes a
+    single shuffle of the store, besides the one by key that finds deleted ones.
+    """
+    mirror = mirror_key(F.col("row_key"))
+    row = F.struct("cell_ts", "similarity", "row_key")
+    pairs = (
+        current.withColumn("_mirror", mirror)
+        .groupBy(F.least("row_key", F.coalesce("_mirror", "row_key")).alias("_pair"))
+        .agg(F.collect_list(row).alias("_rows"), F.max(row).alias("_last"), F.max("_mirror").alias("_mirror"))
+    )
+    keys = F.transform("_rows", lambda r: F.struct(r["row_key"].alias("row_key"), r["similarity"].alias("old")))
+    # One row under a key that isn't its own mirror lacks the other direction.
+    only = F.get(keys, 0)["row_key"]
+    lacks = (F.size("_rows") == 1) & F.col("_mirror").isNotNull() & (mirror_key(only) != only)
+    added = F.array(F.struct(mirror_key(only).alias("row_key"), F.lit(None).cast("string").alias("old")))
+    both = pairs.select("_last", F.inline(F.when(lacks, F.concat(keys, added)).otherwise(keys)))
+    known = both.where("old is not null")
+    new = both.where("old is null").join(deleted.select("row_key"), "row_key", "left_anti").select(*both.columns)
+    repair = F.when(F.col("old").isNull(), "added").when(F.col("old") != F.col("_last.similarity"), "relabelled")
+    return known.unionByName(new).select(
+        "row_key", "_last.similarity", "_last.cell_ts", F.coalesce(repair, F.lit("none")).alias("repair")
+    )
 
 
 def salt_distribution(current: DataFrame) -> DataFrame:
@@ -148,7 +197,7 @@ def store_diff(current: DataFrame, new_results: DataFrame) -> DataFrame:
 
 
 def replace_cohort_results(
-    current: DataFrame, new_results: DataFrame, recomputed: DataFrame, version=None
+    current: DataFrame, new_results: DataFrame, recomputed: DataFrame, version: datetime
 ) -> DataFrame:
     """Stored rows of cohorts that were not recomputed, plus all new results.
 
@@ -157,9 +206,8 @@ def replace_cohort_results(
     ``cell_ts``; new rows get ``version``.
     """
     k = parse_result_key(F.col("row_key"))
-    ts = F.col("cell_ts") if "cell_ts" in current.columns else F.lit(None).cast("timestamp")
     stored = current.select(
-        "row_key", "similarity", ts.alias("cell_ts"), k["tenant_id"].alias("tenant_id"), k["test_id"].alias("test_id")
+        "row_key", "similarity", "cell_ts", k["tenant_id"].alias("tenant_id"), k["test_id"].alias("test_id")
     )
     kept = stored.join(recomputed.select(*COHORT).distinct(), COHORT, "left_anti").select(
         "row_key", "similarity", "cell_ts"

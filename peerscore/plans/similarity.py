@@ -55,6 +55,12 @@ def run_on_parsed(
     return SimilarityRun(parsed, good, qualified, matches, results.format_results(resolved, cfg), observation)
 
 
+def results_of_attempts(attempts: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
+    """Result rows of the job for attempts that are already parsed and valid."""
+    matches = pairs.similar_pairs(cohorts.qualify(attempts, cfg), cfg)
+    return results.format_results(pairs.resolved_matches(matches), cfg)
+
+
 def observe_rejections(parsed: DataFrame) -> tuple[DataFrame, Observation]:
     """Attach counters of rejected rows per reason, filled by the next action."""
     obs = Observation("rejections")
@@ -88,13 +94,3 @@ def run(assessments: DataFrame, cfg: SimilarityConfig = DEFAULT, materialize: bo
 def find_similar(assessments: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     """Result rows of the similarity job over a wide assessment table."""
     return run(assessments, cfg).results
-
-
-def similar_pairs(assessments: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
-    """Undirected matching attempt pairs, before retake choice."""
-    return run(assessments, cfg).matches
-
-
-def qualified_attempts(assessments: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
-    """Eligible attempts with their cohort facts."""
-    return cohorts.qualify(att.attempts(assessments, cfg), cfg)

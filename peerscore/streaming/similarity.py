@@ -2,11 +2,11 @@
 
 Each micro-batch (``foreachBatch``):
 
-1. appends its parsed rows to an attempt log, partitioned by batch id and
-   written with overwrite, so a replayed batch rewrites the same partition;
-2. finds the cohorts that received attempts;
-3. recomputes those cohorts from every logged attempt up to this batch (so a
-   replay sees exactly what the first run saw);
+1. adds its attempts to the attempt log, which is divided into buckets by cohort; a
+   replayed batch writes the same part of the log again;
+2. finds the cohorts that received attempts, and reads them back up to this batch, from
+   their buckets only (so a replay sees exactly what the first run saw);
+3. computes their results anew;
 4. replaces those cohorts' rows in the salt-partitioned result table and, if one is
    given, in the result store.
 
@@ -24,13 +24,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from peerscore.config import COHORT, DEFAULT, SimilarityConfig
-from peerscore.functions.columns import salt_of
 from peerscore.operators import attempts as att
 from peerscore.operators.results import RESULT_COLUMNS
-from peerscore.plans.similarity import run_on_parsed
+from peerscore.plans.similarity import results_of_attempts
 from peerscore.plans.upkeep import replace_cohorts
 from peerscore.session import cut_lineage
-from peerscore.sources.store import create_partitions, read_store, replace_partitions
+from peerscore.sources import attempt_log
+from peerscore.sources.store import read_store, replace_store, store_exists
+from peerscore.streaming.daily_loads import load_events
+
+#: Version time of results from batches without a readable load time.
+NO_TIME = datetime(1970, 1, 1)
 
 RESULT_SCHEMA = T.StructType(
     [
@@ -52,8 +56,9 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _stream_results(spark: SparkSession, path: str) -> DataFrame:
-    """The current results of a stream; creates the table when absent."""
-    create_partitions(spark, path, spark.createDataFrame([], RESULT_SCHEMA))
+    """The current results of a stream; none before its first batch."""
+    if not store_exists(spark, path):
+        return spark.createDataFrame([], RESULT_SCHEMA).select(*RESULT_COLUMNS)
     return read_store(spark, path, RESULT_SCHEMA).select(*RESULT_COLUMNS)
 
 
@@ -65,21 +70,17 @@ def make_batch_handler(
     results_path = f"{work_dir}/results"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        parsed = att.parse_wide(batch, cfg)
-        parsed.write.mode("overwrite").parquet(f"{log_path}/batch_id={batch_id}")
-        logged = spark.read.option("basePath", log_path).parquet(log_path).where(F.col("batch_id") <= batch_id)
-        fresh = spark.read.parquet(f"{log_path}/batch_id={batch_id}")
-        changed = att.good_attempts(fresh).select(*COHORT).distinct()
-        cohort_rows = logged.drop("batch_id").join(changed, COHORT, "left_semi")
-        new = cut_lineage(run_on_parsed(cohort_rows, cfg).results)
-        # Every changed cohort's salt is rewritten, also when it lost all matches.
-        salts = changed.select(salt_of(F.col("tenant_id"), cfg.salt_buckets).alias("salt")).distinct()
-        current = _stream_results(spark, results_path).join(F.broadcast(salts), "salt", "left_semi")
-        kept = current.join(changed, COHORT, "left_anti")
-        content = kept.unionByName(new.select(*RESULT_COLUMNS))
-        replace_partitions(spark, results_path, content, salts)
+        fresh = cut_lineage(att.attempts(batch, cfg))
+        attempt_log.write_batch(fresh, log_path, batch_id)
+        changed = cut_lineage(fresh.select(*COHORT).distinct())
+        whole = attempt_log.read_cohorts(spark, log_path, changed, batch_id)
+        new = cut_lineage(results_of_attempts(whole, cfg).select(*RESULT_COLUMNS))
+        kept = _stream_results(spark, results_path).join(changed, COHORT, "left_anti")
+        replace_store(results_path, kept.unionByName(new))
         if store_path:
-            replace_cohorts(spark, store_path, new, changed, datetime.now(), cfg)
+            # The newest load time of the batch, so that a replay writes the same rows.
+            newest = load_events(batch, cfg.tenant_col, cfg.time_col).agg(F.max("ts")).first()[0]
+            replace_cohorts(spark, store_path, new, changed, newest or NO_TIME)
 
     return handle
 

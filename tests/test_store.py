@@ -60,14 +60,14 @@ def test_write_stopped_half_way_loses_nothing_and_can_be_repeated(spark, monkeyp
         raise InterruptedError
 
     with monkeypatch.context() as m:
-        m.setattr(io, "_commit", stop)
+        m.setattr(io, "_point_to", stop)
         with pytest.raises(InterruptedError):
             io.create_store(spark, path, rows(spark, list(before)))
     io.create_store(spark, path, rows(spark, list(before)))
     assert read(spark, path) == before
     new = results(spark, [("161_1_T_a_b", "95.0%")])
     with monkeypatch.context() as m:
-        m.setattr(io, "_commit", stop)
+        m.setattr(io, "_point_to", stop)
         with pytest.raises(InterruptedError):
             upkeep.upsert_results(spark, path, new, TS)
         assert read(spark, path) == before
@@ -84,18 +84,6 @@ def test_replaced_cohort_holds_only_its_new_results(spark):
     assert read(spark, path) == {("161_100001_T_c_d", "91.0%"), ("161_100001_U_a_b", "85.0%")}
 
 
-def test_replace_salts_empties_a_whole_salt(spark):
-    path = scratch_path(spark, "t-store")
-    io.create_store(spark, path, rows(spark, [("161_1_T_a_b", "90.0%"), ("035_2_T_c_d", "85.0%")]))
-    current = ops.current_results(io.read_store(spark, path))
-    keys = spark.createDataFrame([("161_1_T_a_b",), ("nope",)], "row_key string")
-    doomed = io.with_salt(current.join(keys, "row_key", "left_semi"))
-    salts = doomed.select("salt").distinct()
-    remaining = io.with_salt(current).join(salts, "salt", "left_semi").join(keys, "row_key", "left_anti")
-    io.replace_salts(spark, path, remaining, salts)
-    assert read(spark, path) == {("035_2_T_c_d", "85.0%")}
-
-
 def test_delete_ignores_padded_and_unknown_keys(spark):
     path = scratch_path(spark, "t-store")
     io.create_store(spark, path, rows(spark, [("161_1_T_a_b", "90.0%"), ("161_1_T_b_a", "90.0%")]))
@@ -141,13 +129,61 @@ def test_lookup_by_shape(spark):
     }
 
 
+def plan_of(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_tenant_read_prunes_to_one_salt(spark):
     path = scratch_path(spark, "t-store")
     io.create_store(spark, path, rows(spark, [("019_9080517_T_a_b", "90.0%"), ("035_1_T_c_d", "85.0%")]))
-    df = io.read_salts(spark, path, ["019"])
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "019" in plan
+    df = io.read_store(spark, path).where("salt = '019'")
     assert {r.row_key for r in df.collect()} == {"019_9080517_T_a_b"}
+    assert "PartitionFilters: [isnotnull(salt" in plan_of(df)
+
+
+def test_lookups_read_only_the_salts_of_their_tenants(spark):
+    path = scratch_path(spark, "t-store")
+    stored = [(f"{i % 256:03d}_{i}_T_a_b", "90.0%") for i in range(100, 140)]
+    io.create_store(spark, path, rows(spark, stored))
+    lookups = spark.createDataFrame(
+        [(1, "105", None, None), (2, "107", "T", None), (3, "nobody", None, None)],
+        "request_id bigint, tenant_id string, test_id string, user_id string",
+    )
+    found = upkeep.lookup_results(spark, path, lookups)
+    assert {(r.request_id, r.row_key) for r in found.collect()} == {(1, "105_105_T_a_b"), (2, "107_107_T_a_b")}
+    scans = [line for line in plan_of(found).split("\n") if "FileScan parquet [row_key" in line]
+    assert scans and all("dynamicpruningexpression(salt" in line for line in scans)
+
+
+def at(day):
+    return TS + dt.timedelta(days=day)
+
+
+def test_repair_restores_both_directions(spark):
+    path = scratch_path(spark, "t-store")
+    stored = [
+        ("161_1_T_a_b", "90.0%", 0), ("161_1_T_b_a", "90.0%", 0),  # whole
+        ("161_1_T_1_a_c", "80.0%", 0),  # lost its mirror; the test's name holds a _
+        ("161_1_T_d_e", "81.0%", 0),  # its mirror was deleted on request
+        ("161_1_T_f_g", "82.0%", 0), ("161_1_T_g_f", "83.0%", 1),  # the later label counts
+        ("161_1_T_h_i", "9.0%", 0), ("161_1_T_i_h", "84.0%", 0),  # equally old: the greater text
+        ("161_1_T_j_j", "85.0%", 0), ("short_key", "86.0%", 0),  # no mirror of their own
+    ]
+    table = spark.createDataFrame([(k, s, at(d)) for k, s, d in stored], "row_key string, similarity string, cell_ts timestamp")
+    io.create_store(spark, path, table)
+    deleted = spark.createDataFrame([("161_1_T_e_d",), (" 161_1_T_1_c_a",), ("161_1_T_a_b",)], "row_key string")
+    repaired = {tuple(r) for r in upkeep.repair_mirrors(spark, path, deleted).collect()}
+    assert repaired == {
+        ("161_1_T_a_b", "90.0%", "none"), ("161_1_T_b_a", "90.0%", "none"),
+        ("161_1_T_1_a_c", "80.0%", "none"), ("161_1_T_1_c_a", "80.0%", "added"),
+        ("161_1_T_d_e", "81.0%", "none"),
+        ("161_1_T_f_g", "83.0%", "relabelled"), ("161_1_T_g_f", "83.0%", "none"),
+        ("161_1_T_h_i", "9.0%", "none"), ("161_1_T_i_h", "9.0%", "relabelled"),
+        ("161_1_T_j_j", "85.0%", "none"), ("short_key", "86.0%", "none"),
+    }
+    assert read(spark, path) == {r[:2] for r in repaired}
+    again = {tuple(r) for r in upkeep.repair_mirrors(spark, path, deleted).collect()}
+    assert again == {(*r[:2], "none") for r in repaired}
 
 
 def test_removal_audit_statuses(spark):
