@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 
 from peerscore.config import COHORT, DEFAULT, SimilarityConfig
 from peerscore.operators import attempts as att
-from peerscore.operators import cohorts, graph, pairs, profiles, reports, results
+from peerscore.functions.columns import score_columns
+from peerscore.operators import cohorts, dimensions, graph, pairs, profiles, reports, results
 from peerscore.operators import store as store_ops
-from peerscore.plans import similarity, sweep, upkeep
+from peerscore.plans import calibration, estimate, similarity, sweep, unblock, upkeep
 from peerscore.session import cut_lineage, scratch_path
 from peerscore.sources import assessments as scans
 from peerscore.sources import attempt_log
@@ -60,6 +61,11 @@ def _attempts(spark: SparkSession, base_dir: str, cfg: SimilarityConfig = DEFAUL
     return att.good_attempts(_parsed(spark, base_dir, cfg))
 
 
+def _attempts_once(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Attempts for jobs that read them a single time."""
+    return att.good_attempts(_parsed_once(spark, base_dir))
+
+
 def _run(spark: SparkSession, base_dir: str, cfg: SimilarityConfig = DEFAULT) -> similarity.SimilarityRun:
     return similarity.run(_assessments(spark, base_dir), cfg)
 
@@ -129,12 +135,12 @@ def project_identity(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def assemble_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ordered score vector of each attempt."""
-    return att.good_attempts(_parsed_once(spark, base_dir)).select("source_key", "scores", "n_dims")
+    return _attempts_once(spark, base_dir).select("source_key", "scores", "n_dims")
 
 
 def attempt_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Score count and mean of each attempt."""
-    return att.good_attempts(_parsed_once(spark, base_dir)).select("source_key", "n_dims", "mean_score")
+    return _attempts_once(spark, base_dir).select("source_key", "n_dims", "mean_score")
 
 
 def validate_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -156,7 +162,7 @@ def validate_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def group_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Size, fewest scores and scale of every cohort."""
-    return cohorts.group_cohorts(_attempts(spark, base_dir))
+    return cohorts.group_cohorts(_attempts_once(spark, base_dir))
 
 
 def filter_cohort_dims(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,7 +172,7 @@ def filter_cohort_dims(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def detect_scale(spark: SparkSession, base_dir: str) -> DataFrame:
     """Scale of each cohort kept by the dimension rule."""
-    return cohorts.detect_scale(_attempts(spark, base_dir))
+    return cohorts.detect_scale(_attempts_once(spark, base_dir))
 
 
 def filter_mean_floor(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -176,7 +182,7 @@ def filter_mean_floor(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def filter_cohort_size(spark: SparkSession, base_dir: str) -> DataFrame:
     """Cohorts with at least two attempts after the mean floor."""
-    return cohorts.filter_cohort_size(_attempts(spark, base_dir))
+    return cohorts.filter_cohort_size(_attempts_once(spark, base_dir))
 
 
 def eligible_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -245,6 +251,23 @@ def resolve_retakes(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def _named_attempts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eligible attempts whose scores know their dimension."""
+    parsed = cut_lineage(att.parse_wide(spread(_assessments(spark, base_dir)), named=True))
+    return cohorts.qualify(att.good_attempts(parsed))
+
+
+def explain_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every match with its widest gap, and whether it compared scores of different dimensions."""
+    names = score_columns(_assessments(spark, base_dir).columns, DEFAULT.dim_prefix)
+    return dimensions.explain_matches(_named_attempts(spark, base_dir), names)
+
+
+def missed_matches(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People who agree on the dimensions they share, but whom shifted positions keep apart."""
+    return dimensions.missed_matches(_named_attempts(spark, base_dir))
+
+
 def tenant_salt(spark: SparkSession, base_dir: str) -> DataFrame:
     """Storage salt of every tenant."""
     return results.tenant_salt(_assessments(spark, base_dir))
@@ -325,7 +348,7 @@ def match_new_batch(spark: SparkSession, base_dir: str, work_dir: str | None = N
     set aside with their reason. Returns the results of the touched cohorts.
     """
     work = work_dir or scratch_path(spark, "new-batch")
-    attempt_log.write_batch(att.good_attempts(_parsed_once(spark, base_dir)), f"{work}/attempts", 0)
+    attempt_log.write_batch(_attempts_once(spark, base_dir), f"{work}/attempts", 0)
     cells = cell_src.latest_cells(load(spark, base_dir, "score_cells"))
     parsed = cut_lineage(att.parse_score_lists(cell_src.cells_to_attempts(cells)))
     rejected = parsed.where(F.col("reason").isNotNull())
@@ -382,6 +405,11 @@ def threshold_sweep_by_cohort(spark: SparkSession, base_dir: str) -> DataFrame:
     return sweep.threshold_sweep_by_cohort(_attempts(spark, base_dir), load(spark, base_dir, "threshold_grid"))
 
 
+def threshold_calibration(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Match rates among retakes and among different people, for each setting of the threshold grid."""
+    return calibration.threshold_calibration(_attempts(spark, base_dir), load(spark, base_dir, "threshold_grid"))
+
+
 # Result store ------------------------------------------------------------------
 
 
@@ -515,13 +543,13 @@ def repair_result_store(spark: SparkSession, base_dir: str) -> DataFrame:
 def cohort_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every stage count of the main job per cohort."""
     run = _run(spark, base_dir)
-    facts = cohorts.cohort_facts(run.attempts)
-    return reports.cohort_summary(facts, run.matches, run.results)
+    matches = cut_lineage(run.matches)
+    return reports.cohort_summary(cohorts.cohort_facts(run.attempts), matches, pairs.resolved_matches(matches))
 
 
 def cohort_skew_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 20 cohorts with the most pairing work."""
-    return reports.cohort_skew_report(cohorts.cohort_facts(_attempts(spark, base_dir)))
+    return reports.cohort_skew_report(cohorts.cohort_facts(_attempts_once(spark, base_dir)))
 
 
 def match_counts_by_tenant(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -552,7 +580,7 @@ def similarity_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def retake_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """People with more than one attempt at a test."""
-    return reports.retake_history(_attempts(spark, base_dir))
+    return reports.retake_history(_attempts_once(spark, base_dir))
 
 
 def reloaded_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -572,8 +600,9 @@ def bad_score_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_layout_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Eligible attempts whose filled columns differ from their cohort's usual set."""
-    raw = spread(_assessments(spark, base_dir))
-    return reports.cohort_layout_mismatch(_qualified(spark, base_dir), reports.attempt_layouts(raw))
+    rows = reports.with_layout(spread(_assessments(spark, base_dir)))
+    parsed = cut_lineage(att.parse_wide(rows, keep=["layout"]))
+    return reports.cohort_layout_mismatch(cohorts.qualify(att.good_attempts(parsed)))
 
 
 def match_components(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -597,19 +626,8 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_match_count(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Matching pairs per cohort, counted over grid-blocked candidates only.
-
-    The grid blocking of the pair join never enumerates the m(m-1)/2 pairs of
-    a cohort, only those in neighbouring cells, so the count is exact.
-    """
-    run = _run(spark, base_dir)
-    counts = run.matches.groupBy(*COHORT).agg(F.count(F.lit(1)).alias("estimated_pairs"))
-    facts = cohorts.cohort_facts(run.attempts).where(F.col("eligible") >= 2)
-    return facts.join(counts, COHORT, "left").select(
-        *COHORT,
-        F.col("eligible").cast("bigint"),
-        F.coalesce("estimated_pairs", F.lit(0)).cast("bigint").alias("estimated_pairs"),
-    )
+    """Matching pairs per cohort, estimated from a sample of attempts in large cohorts."""
+    return estimate.estimate_match_counts(cut_lineage(_qualified(spark, base_dir)))
 
 
 def score_profile_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -630,5 +648,24 @@ def approx_similar_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rejection_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows the main job sets aside, per reason (no tenant, no user, unreadable score)."""
-    parsed = _parsed(spark, base_dir)
+    parsed = _parsed_once(spark, base_dir)
     return att.reason_counts(parsed.where(F.col("reason").isNotNull()))
+
+
+def unblock_cohorts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cohorts that lose matches to a few odd attempts, with those attempts."""
+    return unblock.unblock_cohorts(_attempts(spark, base_dir))
+
+
+def similar_across_tests(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How alike people are over all the tests that both took."""
+    run = _run(spark, base_dir)
+    return reports.similar_across_tests(run.results, run.qualified)
+
+
+def norm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every score's percentile among all who took the test; the norm table is written as well."""
+    cells = reports.readable_cells(spread(_assessments(spark, base_dir)))
+    path = scratch_path(spark, "norms")
+    reports.norm_table(cells).write.parquet(path)
+    return reports.norm_scores(cells, spark.read.parquet(path))

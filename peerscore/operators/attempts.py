@@ -10,24 +10,14 @@ score column so the whole step runs inside whole-stage code generation.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscore.config import DEFAULT, SimilarityConfig
 from peerscore.functions.columns import pad_id, parse_score, score_columns
 
-#: Columns of a parsed attempt, in order.
-ATTEMPT_COLUMNS = [
-    "source_key",
-    "tenant_id",
-    "test_id",
-    "user_id",
-    "scores",
-    "n_dims",
-    "mean_score",
-    "over_scale",
-]
-
 REASON_NO_TENANT = "no_tenant"
 REASON_NO_USER = "no_user"
 REASON_BAD_SCORE = "bad_score"
@@ -58,7 +48,7 @@ def _identity_sql(cfg: SimilarityConfig) -> list[str]:
     ]
 
 
-def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
+def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT, *, named: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Parse every row of a wide assessment table, keeping the reject reason.
 
     Output columns: the attempt columns, plus ``reason`` (null for a good row),
@@ -67,6 +57,9 @@ def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     cell are ignored; any other cell whose trimmed text does not read as a
     double (exponent and NaN allowed) rejects the row.
 
+    With ``named``, ``dims`` holds the dimension of each score: the place of its column
+    among :func:`~peerscore.functions.columns.score_columns`. Columns in ``keep`` are kept.
+
     Each cell is parsed once in a first projection; every later expression is
     a flat n-ary function (``array``, ``least``, ``greatest``) over those
     columns, so the step is row-local, code-generated, and plans quickly even
@@ -74,13 +67,16 @@ def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     that a wide table costs one call to the session, not one per column.
     """
     cols = score_columns(df.columns, cfg.dim_prefix)
+    kept = [*keep, *(["dims"] if named else [])]
     if not cols:
-        staged = df.selectExpr(*_identity_sql(cfg), "CAST(array() AS array<double>) AS scores")
+        dims = ["CAST(array() AS array<smallint>) AS dims"] if named else []
+        staged = df.selectExpr(*_identity_sql(cfg), *map(_q, keep), "CAST(array() AS array<double>) AS scores", *dims)
         none = F.lit(None).cast("string")
-        return _finish(staged, cfg, F.lit(None).cast("int"), none, none)
+        return _finish(staged, cfg, F.lit(None).cast("int"), none, none, kept)
     n = len(cols)
     staged = df.selectExpr(
         *_identity_sql(cfg),
+        *map(_q, keep),
         *[f"{_q(c)} AS _r{i}" for i, c in enumerate(cols)],
         *[f"CASE WHEN {_q(c)} != '' THEN try_cast(trim({_q(c)}) AS double) END AS _v{i}" for i, c in enumerate(cols)],
     )
@@ -94,6 +90,7 @@ def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     bad = f"least({first_bad}, CASE WHEN {first_empty} < {last_filled} THEN {first_empty} END)"
     names = "array(" + ", ".join("'" + c.replace("'", "\\'") + "'" for c in cols) + ")"
     raws = f"array({', '.join(f'_r{i}' for i in range(n))})"
+    dims = f"array_compact(array({', '.join(f'CASE WHEN _v{i} IS NOT NULL THEN {i}S END' for i in range(n))})) AS dims"
     # The offending cell is looked up only for rejected rows, so good rows
     # never build the arrays of names and raw texts.
     checked = staged.selectExpr(
@@ -104,11 +101,13 @@ def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
         "_tenant",
         "_user",
         f"array_compact(array({', '.join(f'_v{i}' for i in range(n))})) AS scores",
+        *([dims] if named else []),
+        *map(_q, keep),
         f"{bad} AS _bad_idx",
         f"CASE WHEN ({bad}) IS NOT NULL THEN element_at({names}, {bad}) END AS _bad_column",
         f"CASE WHEN ({bad}) IS NOT NULL THEN element_at({raws}, {bad}) END AS _bad_value",
     )
-    return _finish(checked, cfg, F.col("_bad_idx"), F.col("_bad_column"), F.col("_bad_value"))
+    return _finish(checked, cfg, F.col("_bad_idx"), F.col("_bad_column"), F.col("_bad_value"), kept)
 
 
 def _parse_raw_list(staged: DataFrame, raw_list) -> DataFrame:
@@ -116,7 +115,9 @@ def _parse_raw_list(staged: DataFrame, raw_list) -> DataFrame:
     return staged.select("*", F.array_compact(vals).alias("scores"))
 
 
-def _finish(parsed: DataFrame, cfg: SimilarityConfig, bad_idx, bad_column, bad_value) -> DataFrame:
+def _finish(
+    parsed: DataFrame, cfg: SimilarityConfig, bad_idx: Column, bad_column: Column, bad_value: Column, kept: Sequence[str] = ()
+) -> DataFrame:
     n_dims = F.size("scores")
     total = F.aggregate("scores", F.lit(0.0), lambda s, x: s + x)
     top = F.array_max(F.filter("scores", lambda x: ~F.isnan(x)))
@@ -137,6 +138,7 @@ def _finish(parsed: DataFrame, cfg: SimilarityConfig, bad_idx, bad_column, bad_v
         reason.alias("reason"),
         F.when(reason == REASON_BAD_SCORE, bad_column).alias("bad_column"),
         F.when(reason == REASON_BAD_SCORE, bad_value).alias("bad_value"),
+        *kept,
     )
 
 
@@ -164,8 +166,8 @@ def parse_score_lists(df: DataFrame, cfg: SimilarityConfig = DEFAULT, scores_col
 
 
 def good_attempts(parsed: DataFrame) -> DataFrame:
-    """Rows of a parsed table that became attempts."""
-    return parsed.where(F.col("reason").isNull()).select(*ATTEMPT_COLUMNS)
+    """Rows of a parsed table that became attempts, with their ``dims`` if they were parsed with names."""
+    return parsed.where(F.col("reason").isNull()).drop("reason", "bad_column", "bad_value")
 
 
 def attempts(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
@@ -187,25 +189,6 @@ def project_identity(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFram
     )
 
 
-def assemble_scores(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
-    """The ordered score vector and its length for each attempt."""
-    return attempts(df, cfg).select("source_key", "scores", "n_dims")
-
-
-def attempt_stats(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
-    """Number of scores and their left-to-right mean for each attempt."""
-    return attempts(df, cfg).select("source_key", "n_dims", "mean_score")
-
-
-def validate_assessments(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
-    """One row per rejected source row, with the first applicable reason."""
-    return (
-        parse_wide(df, cfg)
-        .where(F.col("reason").isNotNull())
-        .select(F.col("source_key").alias("row_key"), "reason", "bad_column", "bad_value")
-    )
-
-
 def reason_counts(rejected: DataFrame) -> DataFrame:
     """Rejected rows per reason."""
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("rows"))

@@ -83,6 +83,7 @@ def candidate_pairs(
     block_min_dims: int | None = None,
     carry: tuple[str, ...] = (),
     different_users: bool = False,
+    first: Column | None = None,
 ) -> DataFrame:
     """Unordered pairs of distinct qualified attempts of one cohort.
 
@@ -97,6 +98,9 @@ def candidate_pairs(
     name in ``carry`` a ``left_``/``right_`` copy. With ``different_users``
     pairs of one person are rejected inside the join, so a cohort full of one
     person's re-loaded copies never materialises their pairs.
+    Of every pair one attempt, chosen by cell and key, comes first. With ``first``, a
+    condition on attempts, only pairs are returned whose first attempt meets it; its key
+    is returned as ``first_key``. A random share of attempts so gives that share of pairs.
     """
     gap = cfg.max_gap if max_gap is None else max_gap
     k = block_dims_for(cfg, gap, block_min_dims) if blocking else 0
@@ -118,7 +122,7 @@ def candidate_pairs(
     every_tile = F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1))
 
     offsets = half_offsets(k)
-    left = base.select(
+    left = (base if first is None else base.where(first)).select(
         *COHORT,
         F.col("source_key").alias("l_key"),
         F.col("user_id").alias("l_user"),
@@ -180,6 +184,8 @@ def candidate_pairs(
     }.items():
         lv, rv = pick(lc, rc)
         out += [lv.alias(f"left_{name}"), rv.alias(f"right_{name}")]
+    if first is not None:
+        out.append(F.col("l_key").alias("first_key"))
     return joined.select(*COHORT, *out)
 
 
@@ -270,24 +276,12 @@ def mirror_pairs(matches: DataFrame) -> DataFrame:
     )
 
 
-def resolve_retakes(directed: DataFrame) -> DataFrame:
-    """One similarity per ordered pair of people: the match with the greatest keys wins.
-
-    Retakes can match the same two people more than once; the match with the
-    greatest (left_key, right_key) is kept, which is the same match for both
-    directions. The aggregation is pre-combined on the map side.
-    """
-    return directed.groupBy(*COHORT, "user_id", "other_user_id").agg(
-        F.max_by("similarity", F.struct("left_key", "right_key")).alias("similarity")
-    )
-
-
 def resolved_matches(matches: DataFrame) -> DataFrame:
-    """Directed, retake-resolved matches straight from undirected matches.
+    """One similarity per ordered pair of people: of several matches the one with the greatest keys.
 
-    Equivalent to ``resolve_retakes(mirror_pairs(matches))`` but aggregates the
-    undirected pairs of people first, then mirrors, so the shuffle carries half
-    the rows. The winning match's ``left_key`` and ``right_key`` are kept.
+    Retakes can match the same two people more than once. The undirected pairs of people
+    are aggregated first and then mirrored, so the shuffle carries half the rows. The
+    winning match's ``left_key`` and ``right_key`` are kept.
     """
     lo = F.least("left_user", "right_user")
     hi = F.greatest("left_user", "right_user")

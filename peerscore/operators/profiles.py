@@ -7,7 +7,7 @@ All tests are clustered at once as DataFrame jobs:
 * assignment: each attempt meets its test's profiles as one small array row
   and picks the nearest row-locally;
 * update: per (test, profile, position) means, combined on the map side, then
-  reassembled into vectors; this repeats until no attempt changes its profile.
+  reassembled into vectors; this repeats as long as the distances, added up, fall.
 
 Vectors align by position; a position an attempt lacks counts as 0, as in the
 pair scoring. Non-finite scores are left out of the means.
@@ -54,7 +54,7 @@ def _assign(points: DataFrame, profiles: DataFrame) -> DataFrame:
         ).alias("_best"),
     )
     return scored.select(
-        "source_key", "tenant_id", "test_id", "vec", F.col("profile_id").alias("_before"), F.col("_best.p").alias("profile_id"), F.col("_best.d").alias("distance")
+        "source_key", "tenant_id", "test_id", "vec", F.col("_best.p").alias("profile_id"), F.col("_best.d").alias("distance")
     )
 
 
@@ -66,29 +66,34 @@ def _update(assigned: DataFrame) -> DataFrame:
     )
 
 
+def _measured(assigned: DataFrame) -> tuple[DataFrame, float]:
+    """The assignment, computed once, and the sum of its squared distances."""
+    watch = Observation("round")
+    squares = F.sum(F.col("distance") * F.col("distance")).alias("squares")
+    done = cut_lineage(assigned.observe(watch, squares))
+    return done, watch.get["squares"] or 0.0
+
+
 def score_profile_clusters(qualified: DataFrame, k: int = 4) -> DataFrame:
     """Nearest of ``k`` learned profiles for every eligible attempt, per test.
 
     Output: source_key, tenant_id, test_id, profile_id (0-based, by seed
     order), distance to the profile, and the profile's size.
     """
-    points = qualified.select("source_key", "tenant_id", "test_id", _clean(F.col("scores")).alias("vec"))
-    points = cut_lineage(points.withColumn("profile_id", F.lit(-1).cast("int")))
+    points = cut_lineage(qualified.select("source_key", "tenant_id", "test_id", _clean(F.col("scores")).alias("vec")))
     order = Window.partitionBy("test_id").orderBy(F.xxhash64("source_key"), "source_key")
     seeds = (
         points.select("test_id", F.col("vec").alias("centre"), F.row_number().over(order).alias("r"))
         .where(F.col("r") <= k)
         .select("test_id", (F.col("r") - 1).alias("profile_id"), "centre")
     )
-    profiles = cut_lineage(seeds)
+    final, total = _measured(_assign(points, cut_lineage(seeds)))
     while True:
-        watch = Observation("round")
-        moved = F.count_if(F.col("_before") != F.col("profile_id")).alias("moved")
-        final = cut_lineage(_assign(points, profiles).observe(watch, moved))
-        if watch.get["moved"] == 0:
+        moved, less = _measured(_assign(points, cut_lineage(_update(final))))
+        # In exact numbers no round adds distance; here sums differ in their last digits.
+        if not less < total * (1 - 1e-9):
             break
-        profiles = cut_lineage(_update(final))
-        points = final.select("source_key", "tenant_id", "test_id", "vec", "profile_id")
+        final, total = moved, less
     sizes = final.groupBy("test_id", "profile_id").agg(F.count(F.lit(1)).alias("profile_size"))
     return final.join(sizes, ["test_id", "profile_id"]).select(
         "source_key", "tenant_id", "test_id", "profile_id", "distance", "profile_size"

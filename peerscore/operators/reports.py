@@ -196,17 +196,17 @@ def bad_score_report(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFram
     )
 
 
-def attempt_layouts(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
-    """Per row: the ascending list of score columns that hold a cell."""
+def with_layout(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
+    """Add ``layout`` to each row: the ascending list of score columns that hold a cell."""
     cols = score_columns(df.columns, cfg.dim_prefix)
     names = ", ".join(f"CASE WHEN `{c}` IS NOT NULL THEN '{c}' END" for c in cols)
     expr = f"array_compact(array({names}))" if cols else "CAST(array() AS array<string>)"
-    return df.selectExpr(f"`{cfg.key_col}` AS source_key", f"{expr} AS layout")
+    return df.selectExpr("*", f"{expr} AS layout")
 
 
-def cohort_layout_mismatch(qualified: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Eligible attempts whose filled columns differ from their cohort's most common set."""
-    with_layout = qualified.select("source_key", *COHORT, "n_dims").join(layouts, "source_key")
+def cohort_layout_mismatch(qualified: DataFrame) -> DataFrame:
+    """Eligible attempts whose filled columns (``layout``) differ from their cohort's most common set."""
+    with_layout = qualified.select("source_key", *COHORT, "n_dims", "layout")
     counts = with_layout.groupBy(*COHORT, "layout").agg(F.count(F.lit(1)).alias("n"))
     w = Window.partitionBy(*COHORT).orderBy(F.desc("n"), "layout")
     common = counts.select(*COHORT, F.col("layout").alias("cohort_layout"), F.row_number().over(w).alias("r")).where(
@@ -243,3 +243,59 @@ def approx_score_quantiles(df: DataFrame, cfg: SimilarityConfig = DEFAULT, accur
         .agg(F.count(F.lit(1)).alias("cells"), q.alias("_q"))
         .select("test_id", "dimension", "cells", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
     )
+
+
+def similar_across_tests(results: DataFrame, eligible: DataFrame) -> DataFrame:
+    """Pairs of people of one tenant who match in some test, over all tests that both took.
+
+    ``results`` are the job's result rows and ``eligible`` the attempts that took part.
+    """
+    matched = (
+        results.where("user_id < other_user_id")
+        .groupBy("tenant_id", F.col("user_id").alias("user_a"), F.col("other_user_id").alias("user_b"))
+        .agg(
+            F.count(F.lit(1)).alias("matched_tests"),
+            F.avg("similarity").alias("mean_similarity"),
+            F.min("similarity").alias("min_similarity"),
+        )
+    )
+    taken = eligible.groupBy("tenant_id", "user_id").agg(F.collect_set("test_id").alias("tests"))
+    for side in ("a", "b"):
+        matched = matched.join(taken.withColumnsRenamed({"user_id": f"user_{side}", "tests": f"tests_{side}"}), ["tenant_id", f"user_{side}"])
+    compared = F.size(F.array_intersect("tests_a", "tests_b")).cast("bigint")
+    return matched.select(
+        "tenant_id",
+        "user_a",
+        "user_b",
+        compared.alias("compared_tests"),
+        "matched_tests",
+        (F.col("matched_tests") / compared).alias("share"),
+        "mean_similarity",
+        "min_similarity",
+    )
+
+
+def readable_cells(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
+    """row_key, test_id, dimension and score of every cell with a finite number, of rows with a test."""
+    cells = _cells(df.where(F.col(cfg.test_col).isNotNull()), cfg).where(_finite(F.col("score")))
+    return cells.select(F.col(cfg.key_col).alias("row_key"), F.col(cfg.test_col).alias("test_id"), "dimension", "score")
+
+
+def norm_table(cells: DataFrame) -> DataFrame:
+    """Percentile of each distinct score of a test's dimension, among all who took the test.
+
+    A percentile is the share of lower scores plus half the share of equal ones. Scores
+    are counted first, so the windows run over distinct scores, not over people.
+    """
+    group = Window.partitionBy("test_id", "dimension")
+    counts = cells.groupBy("test_id", "dimension", "score").agg(F.count(F.lit(1)).alias("n"))
+    lower = F.sum("n").over(group.orderBy("score")) - F.col("n")
+    percentile = F.lit(100.0) * (lower + F.col("n") / 2) / F.sum("n").over(group)
+    return counts.select("test_id", "dimension", "score", percentile.alias("percentile"))
+
+
+def norm_scores(cells: DataFrame, norms: DataFrame) -> DataFrame:
+    """Every score with its percentile in a norm table."""
+    return cells.join(norms, ["test_id", "dimension", "score"]).select(
+        "row_key", "test_id", "dimension", "score", "percentile"
+    )

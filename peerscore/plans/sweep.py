@@ -1,96 +1,118 @@
-"""Threshold sweeps: match counts for many (gap, similarity, dimensions) settings.
+"""What other thresholds would do: match counts for many (gap, similarity, dimensions) settings.
 
-Pairs are scored once, at the loosest setting of the grid. Each pair then
-gets three small level numbers (which gap, similarity and dimension levels
-it passes); pairs are counted per level triple before any join, so the only
-join with the grid is between two small tables. The distinct levels of the grid
-are one row of arrays, joined to the pairs, so a grid may have any size.
+Pairs are scored once, at the loosest setting of the grid. Each pair then gets three
+small level numbers (the first gap level, and how many similarity and dimension levels
+it passes), and pairs are counted per combination of levels. Every combination is then
+spread over the levels that it passes, so that each setting finds its count by equality.
+The work after counting grows with the combinations of the grid's values, not with the data.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscore.config import COHORT, DEFAULT, SimilarityConfig
 from peerscore.operators import cohorts, pairs
 
+LEVELS = ["_gap", "_similarity", "_dims"]
 
-def _levels(grid: DataFrame) -> DataFrame:
-    """The distinct values of each setting, ascending, as arrays of one row."""
-    return grid.agg(
-        F.sort_array(F.collect_set(F.col("max_gap").cast("double"))).alias("_gaps"),
-        F.sort_array(F.collect_set(F.col("min_similarity").cast("double"))).alias("_sims"),
-        F.sort_array(F.collect_set(F.col("min_dims").cast("int"))).alias("_dims"),
-    )
 
+@dataclass(frozen=True)
+class Levels:
+    """The distinct values of each setting of a grid, ascending."""
 
-def _count_below(levels, value, strict: bool = True):
-    return F.size(F.filter(levels, (lambda x: x < value) if strict else (lambda x: x <= value)))
-
-
-def _level_of(levels, col):
-    return (F.array_position(levels, F.col(col)) - 1).cast("int")
-
-
-def sweep_histogram(attempts: DataFrame, grid: DataFrame, cfg: SimilarityConfig = DEFAULT, by_cohort: bool = False):
-    """Pair counts per (gap level, similarity level, dimension level), optionally per cohort."""
-    levels = _levels(grid)
-    loosest = grid.agg(F.max("max_gap").alias("gap"), F.min("min_similarity").alias("sim"), F.min("min_dims").alias("dims")).first()
-    loose = cfg.with_(max_gap=float(loosest["gap"]), min_similarity=float(loosest["sim"]), min_dims=int(loosest["dims"]))
-    facts = cohorts.cohort_facts(attempts, loose)
-    qualified = cohorts.qualify(attempts, loose, facts)
-    cand = pairs.candidate_pairs(qualified, loose, carry=("cohort_min_dims",), different_users=True)
-    diffs = pairs.gap_diffs(F.col("left_scores"), F.col("right_scores"))
-    scored = cand.select(
-        *COHORT,
-        F.col("left_cohort_min_dims").alias("cmin"),
-        F.explode(
-            F.array(
-                F.struct(
-                    F.array_max(F.transform(diffs, lambda x: F.abs(x))).alias("max_diff"),
-                    F.aggregate(diffs, F.lit(0.0), lambda s, x: s + x * x).alias("ss"),
-                )
-            )
-        ).alias("_s"),
-    ).select(*COHORT, "cmin", "_s.max_diff", pairs.similarity_of(F.sqrt("_s.ss"), cfg.decay).alias("similarity"))
-    kept = scored.where(
-        (F.col("max_diff") <= F.lit(loose.max_gap))
-        & (F.col("similarity") > F.lit(loose.min_similarity))
-        & ~F.isnan("similarity")
-    )
-    keys = [*COHORT] if by_cohort else []
-    hist = kept.crossJoin(F.broadcast(levels)).groupBy(
+    gaps: list[float]
+    similarities: list[float]
+    dims: list[int]
+
+    @classmethod
+    def of(cls, grid: DataFrame) -> Levels:
+        """Read them from a grid with max_gap, min_similarity and min_dims."""
+        kinds = {"max_gap": "double", "min_similarity": "double", "min_dims": "int"}
+        return cls(*grid.agg(*[F.sort_array(F.collect_set(F.col(c).cast(k))) for c, k in kinds.items()]).first())
+
+    def loosest(self, cfg: SimilarityConfig) -> SimilarityConfig:
+        """The job's settings under which every pair of interest matches."""
+        return cfg.with_(max_gap=self.gaps[-1], min_similarity=self.similarities[0], min_dims=self.dims[0])
+
+    def place(self, grid: DataFrame) -> DataFrame:
+        """Add the level numbers of each setting to the grid."""
+
+        def number(values: Sequence[float], name: str) -> Column:
+            return (F.array_position(F.lit(values), F.col(name)) - 1).cast("int")
+
+        return grid.select(
+            "*",
+            number(self.gaps, "max_gap").alias("_gap"),
+            number(self.similarities, "min_similarity").alias("_similarity"),
+            number(self.dims, "min_dims").alias("_dims"),
+        )
+
+
+def _below(values: Sequence[float], value: Column) -> Column:
+    """How many of the ascending values are below a value."""
+    return F.size(F.filter(F.lit(values), lambda x: x < value))
+
+
+def dims_passed(levels: Levels) -> Column:
+    """The dimension levels that a cohort passes by its shortest attempt (``cohort_min_dims``)."""
+    every = F.sequence(F.lit(0), F.lit(len(levels.dims) - 1))
+    return F.filter(every, lambda i: F.get(F.lit(levels.dims), i) <= F.col("cohort_min_dims"))
+
+
+def count_passing(
+    scored: DataFrame, levels: Levels, keys: Sequence[str] = (), cfg: SimilarityConfig = DEFAULT
+) -> DataFrame:
+    """Pairs that pass each combination of levels.
+
+    ``scored`` holds left_scores, right_scores, cohort_min_dims and ``n``, the number of
+    pairs that a row stands for. Returns ``keys``, the levels and ``pairs``.
+    """
+    gaps = pairs.gap_diffs(F.col("left_scores"), F.col("right_scores"))
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, x: total + x * x))
+    measured = scored.select(
         *keys,
-        _count_below(F.col("_gaps"), F.col("max_diff")).alias("gi"),
-        _count_below(F.col("_sims"), F.col("similarity")).alias("si"),
-        _count_below(F.col("_dims"), F.col("cmin"), strict=False).alias("di"),
-    ).agg(F.count(F.lit(1)).alias("n"))
-    settings = grid.crossJoin(F.broadcast(levels)).select(
-        "setting_id",
-        "max_gap",
-        "min_similarity",
-        "min_dims",
-        _level_of(F.col("_gaps"), "max_gap").alias("g_idx"),
-        _level_of(F.col("_sims"), "min_similarity").alias("s_idx"),
-        _level_of(F.col("_dims"), "min_dims").alias("d_idx"),
+        "cohort_min_dims",
+        "n",
+        F.array_max(F.transform(gaps, lambda x: F.abs(x))).alias("_widest"),
+        pairs.similarity_of(distance, cfg.decay).alias("_score"),
+    )
+    close = (F.col("_widest") <= levels.gaps[-1]) & (F.col("_score") > levels.similarities[0]) & ~F.isnan("_score")
+    gap = _below(levels.gaps, F.col("_widest")).alias("_gap")
+    similarity = _below(levels.similarities, F.col("_score")).alias("_similarity")
+    counted = measured.where(close).groupBy(*keys, "cohort_min_dims", gap, similarity).agg(F.sum("n").alias("n"))
+    return (
+        counted.select(*keys, "_gap", "_similarity", "n", F.explode(dims_passed(levels)).alias("_dims"))
+        .select(*keys, "_gap", "n", "_dims", F.explode(F.sequence(F.lit(0), F.col("_similarity") - 1)).alias("_similarity"))
+        .select(*keys, "n", "_dims", "_similarity", F.explode(F.sequence("_gap", F.lit(len(levels.gaps) - 1))).alias("_gap"))
+        .groupBy(*keys, *LEVELS)
+        .agg(F.sum("n").cast("bigint").alias("pairs"))
     )
-    return hist, settings
+
+
+def pairs_of_people(attempts: DataFrame, levels: Levels, cfg: SimilarityConfig) -> DataFrame:
+    """Candidate pairs of different people for the loosest setting, ready to be counted."""
+    loose = levels.loosest(cfg)
+    qualified = cohorts.qualify(attempts, loose)
+    found = pairs.candidate_pairs(qualified, loose, carry=("cohort_min_dims",), different_users=True)
+    return found.withColumnRenamed("left_cohort_min_dims", "cohort_min_dims").withColumn("n", F.lit(1))
 
 
 def threshold_sweep(attempts: DataFrame, grid: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     """Matching attempt pairs for every setting (counted once, before mirroring and retake choice)."""
-    hist, settings = sweep_histogram(attempts, grid, cfg)
-    cond = (hist["gi"] <= settings["g_idx"]) & (hist["si"] > settings["s_idx"]) & (hist["di"] > settings["d_idx"])
-    joined = settings.join(F.broadcast(hist), cond, "left")
-    return joined.groupBy("setting_id", "max_gap", "min_similarity", "min_dims").agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("pairs")
+    levels = Levels.of(grid)
+    passing = count_passing(pairs_of_people(attempts, levels, cfg), levels, cfg=cfg)
+    return levels.place(grid).join(passing, LEVELS, "left").select(
+        "setting_id", "max_gap", "min_similarity", "min_dims", F.coalesce("pairs", F.lit(0)).cast("bigint").alias("pairs")
     )
 
 
 def threshold_sweep_by_cohort(attempts: DataFrame, grid: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     """The sweep per cohort; only (setting, cohort) rows with at least one pair."""
-    hist, settings = sweep_histogram(attempts, grid, cfg, by_cohort=True)
-    cond = (hist["gi"] <= settings["g_idx"]) & (hist["si"] > settings["s_idx"]) & (hist["di"] > settings["d_idx"])
-    joined = hist.join(F.broadcast(settings), cond)
-    return joined.groupBy("setting_id", *COHORT).agg(F.sum("n").cast("bigint").alias("pairs"))
+    levels = Levels.of(grid)
+    passing = count_passing(pairs_of_people(attempts, levels, cfg), levels, COHORT, cfg)
+    return passing.join(levels.place(grid), LEVELS).select("setting_id", *COHORT, "pairs")

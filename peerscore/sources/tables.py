@@ -21,10 +21,3 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
-
-
-def read_table(spark: SparkSession, source: str, fmt: str = "parquet", **options: str) -> DataFrame:
-    """Read a table by path in any Spark file format, or by catalog name when ``fmt`` is ``"table"``."""
-    if fmt == "table":
-        return spark.table(source)
-    return spark.read.format(fmt).options(**options).load(source)

@@ -55,8 +55,8 @@ def test_retakes_duplicates_and_layouts(spark):
     assert hist == {"u1*******": (3, "k1", "k3", 2)}
     dups = [(r.USERID, r.copies, r.kept_key, r.keys) for r in reports.reloaded_duplicates(df).collect()]
     assert dups == [("u1", 2, "k1", ["k1", "k2"])]
-    qualified = cohorts.qualify(attempts)
-    mism = {r.source_key: (r.missing, r.extra) for r in reports.cohort_layout_mismatch(qualified, reports.attempt_layouts(df)).collect()}
+    qualified = cohorts.qualify(att.good_attempts(att.parse_wide(reports.with_layout(df), keep=["layout"])))
+    mism = {r.source_key: (r.missing, r.extra) for r in reports.cohort_layout_mismatch(qualified).collect()}
     assert mism == {"k5": ([], ["D_12"])}
 
 
