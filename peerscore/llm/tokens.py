@@ -40,18 +40,41 @@ def _byte_alphabet() -> dict[int, int]:
 _ALPHABET = _byte_alphabet()
 
 
+class Pieces(dict):
+    """Ids of pieces as bytes; a piece that is looked up for the first time is encoded."""
+
+    def __init__(self, tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        self._older: dict[str, bytes] = {}
+
+    def __missing__(self, piece: str) -> bytes:
+        found = self._older.get(piece)
+        if found is None:
+            if _ONE_WORD.fullmatch(piece):
+                # A single word needs no further splitting.
+                tokens = self._model.tokenize(piece.encode().decode("latin-1").translate(_ALPHABET))
+                found = array("I", [x.id for x in tokens]).tobytes()
+            else:
+                found = array("I", self._tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+        if len(self) >= CACHE_PIECES:
+            # Pieces that are still in use move on to the new table; the others go with the old one.
+            self._older = dict(self)
+            self.clear()
+        self[piece] = found
+        return found
+
+
 class Encoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; one per task.
+    """Encodes texts to little-endian unsigned 32-bit ids; one per Python worker.
 
-    ``end_id`` is appended to every text. Strings of special tokens inside a text
-    are ordinary text.
+    ``end_id`` is appended to every text. Ids are those that the tokenizer gives for the
+    whole text, also where it holds the string of a special token.
     """
 
     def __init__(self, tokenizer_json: str, end_id: int):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(tokenizer_json)
-        self._tokenizer.encode_special_tokens = True
         settings = json.loads(tokenizer_json)
         split = settings.get("pre_tokenizer") or {}
         self._by_piece = (
@@ -60,42 +83,18 @@ class Encoder:
             and not split.get("add_prefix_space")
             and not settings.get("normalizer")
         )
+        # Texts with these strings are encoded as a whole.
+        added = [re.escape(t.content) for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._whole = re.compile("|".join([_RARE_SPACE.pattern, *added]))
         self._end = np.array([end_id], "<u4").tobytes()
-        self._known: dict[str, bytes] = {}
-        self._older: dict[str, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> Iterator[bytes]:
-        for found in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            yield array("I", found.ids).tobytes()
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Encode pieces that are not known yet; a single word needs no further splitting."""
-        known, model, rest = self._known, self._tokenizer.model, []
-        for piece in pieces:
-            if _ONE_WORD.fullmatch(piece):
-                found = model.tokenize(piece.encode().decode("latin-1").translate(_ALPHABET))
-                known[piece] = array("I", [x.id for x in found]).tobytes()
-            else:
-                rest.append(piece)
-        known.update(zip(rest, self._encode(rest), strict=True))
+        self._pieces = Pieces(self._tokenizer)
 
     def ids(self, text: str | None) -> bytes:
         """The ids of a text (null: empty) with the end id, as bytes."""
         text = text or ""
-        if not self._by_piece or _RARE_SPACE.search(text):
-            return b"".join(self._encode([text])) + self._end
-        pieces = _PIECE.findall(text)
-        known = self._known
-        missing = set(pieces).difference(known)
-        if missing:
-            if len(known) > CACHE_PIECES:
-                # Pieces that are still in use move on to the new table; the others go with the old one.
-                self._older, self._known = known, {}
-                known, missing = self._known, set(pieces)
-            again = {piece for piece in missing if piece in self._older}
-            known.update((piece, self._older[piece]) for piece in again)
-            self._learn(missing - again)
-        return b"".join(map(known.__getitem__, pieces)) + self._end
+        if not self._by_piece or self._whole.search(text):
+            return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes() + self._end
+        return b"".join(map(self._pieces.__getitem__, _PIECE.findall(text))) + self._end
 
 
 @lru_cache(maxsize=2)
