@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 END_ID = 2
 
-CACHE_PIECES = 200_000
+CACHE_PIECES = 400_000
 _LETTERS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017e"
 _PIECE = re.compile(rf"[ \n\t\r]*(?:[{_LETTERS}0-9]++(?![^\x00-\x7f])|[^ \n\t\r]+)|[ \n\t\r]+")
 _ONE_WORD = re.compile(rf" ?[{_LETTERS}]+")
