@@ -79,7 +79,9 @@ def write_blocks(documents: DataFrame, path: str) -> DataFrame:
                 number += 1
 
     schema = "block long, held_out boolean, doc_id array<long>, lengths array<long>, data binary"
-    documents.mapInArrow(run, schema).write.option("compression", "none").parquet(path)
+    # A row holds megabytes, and Spark keeps a whole row group in memory while it writes.
+    blocks_of_text = documents.mapInArrow(run, schema).write.option("compression", "none")
+    blocks_of_text.option("parquet.block.size", str(16 << 20)).option("parquet.enable.dictionary", "false").parquet(path)
     return documents.sparkSession.read.parquet(path)
 
 
