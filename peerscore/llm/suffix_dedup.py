@@ -3,10 +3,11 @@
 Every window of 50 words has an anchor: the word among its first 25 whose next words
 have the smallest hash. The choice depends on the window alone, so equal windows have
 it at the same place, and 26 words from the anchor on, its head, lie in all of them.
-Anchors whose head occurs once are dropped early. Where all anchors with a head have
-equal windows, these are compared as one piece, otherwise each window is a piece of
-its own. Pieces found at several places are repeated, and the first place is the
-original, however many there are.
+The suffixes that begin at anchors are sorted by head and windows, so that equal ones
+are neighbours, and those whose head occurs once are dropped. Of suffixes whose windows
+are all equal, only the first is looked at further, and the others are copies of it.
+Where such firsts share a head, the match extends to the left and right as far as their
+windows agree. The first place of a repeated window is the original, however many there are.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,52 +88,49 @@ def anchors(texts: Texts) -> Anchors:
 
 
 def _heads(texts: DataFrame) -> DataFrame:
-    """(key, head, whole) of every anchor of a (key, text) table."""
+    """(key, head, whole, start, n) of every anchor of a (key, text) table."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i, _, block in blocks(batch.column(1)):
                 found = anchors(block)
                 key = batch.column(0).take(pa.array(found.of + i))
-                columns = [key, pa.array(found.head.view(np.int64)), pa.array(found.whole.view(np.int64))]
-                yield pa.record_batch(columns, ["key", "head", "whole"])
+                hashes = [pa.array(h.view(np.int64)) for h in (found.head, found.whole)]
+                places = [pa.array(x.astype(np.int32)) for x in (found.start, found.n)]
+                yield pa.record_batch([key, *hashes, *places], ["key", "head", "whole", "start", "n"])
 
-    return texts.mapInArrow(run, "key long, head long, whole long")
+    return texts.mapInArrow(run, "key long, head long, whole long, start int, n int")
 
 
-_PIECE = T.StructType([T.StructField(c, T.LongType()) for c in ("hash", "start", "n")])
+_WINDOW = T.StructType(
+    [T.StructField("hash", T.LongType()), T.StructField("start", T.IntegerType()), T.StructField("known", T.BooleanType())]
+)
 
 
-@F.arrow_udf(T.ArrayType(_PIECE))
-def _pieces(texts: pa.Array, wanted: pa.Array) -> pa.Array:
-    """Pieces of each text at the anchors with the wanted heads: hash, first word and number of windows.
+@F.arrow_udf(T.ArrayType(_WINDOW))
+def _windows(texts: pa.Array, wanted: pa.Array) -> pa.Array:
+    """The windows of each text at the wanted anchors, given as structs (start, known).
 
-    ``wanted`` has structs (head, differ); where the windows of a head differ, each is a piece.
+    ``known`` tells that another place has all windows of the anchor.
     """
     out = []
     for i, j, block in blocks(texts):
         found = anchors(block)
-        heads = wanted.slice(i, j - i)
-        text = np.repeat(np.arange(len(block)), heads.value_lengths().to_numpy())
-        heads = heads.flatten()
-        asked = mix(heads.field("head").to_numpy().view(np.uint64) + mix(text.astype(np.uint64)))
-        order = np.argsort(asked)
-        asked, differ = asked[order], heads.field("differ").to_numpy(zero_copy_only=False)[order]
-        own = mix(found.head + mix(found.of.astype(np.uint64)))
-        at = np.minimum(np.searchsorted(asked, own), len(asked) - 1)
-        kept, single = asked[at] == own, differ[at]
-        anchor = np.repeat(np.arange(len(own)), found.n)
-        behind = np.arange(len(anchor)) - found.first[anchor]
-        taken = np.flatnonzero(kept[anchor] & (single[anchor] | (behind == 0)))
-        anchor, behind = anchor[taken], behind[taken]
+        asked = wanted.slice(i, j - i)
+        text = np.repeat(np.arange(len(block)), asked.value_lengths().to_numpy())
+        asked = asked.flatten()
+        at = np.searchsorted(found.of << 32 | found.start, text << 32 | asked.field("start").to_numpy())
+        n = found.n[at]
+        behind = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
         fields = [
-            pa.array(np.where(single[anchor], found.windows[taken], found.whole[anchor]).view(np.int64)),
-            pa.array(found.start[anchor] + behind),
-            pa.array(np.where(single[anchor], 1, found.n[anchor])),
+            pa.array(found.windows[np.repeat(found.first[at], n) + behind].view(np.int64)),
+            pa.array((np.repeat(found.start[at], n) + behind).astype(np.int32)),
+            pa.array(np.repeat(asked.field("known").to_numpy(zero_copy_only=False), n)),
         ]
-        ends = np.searchsorted(found.of[anchor], np.arange(len(block) + 1)).astype(np.int32)
-        out.append(pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(fields, _PIECE.names)))
-    return pa.concat_arrays(out) if out else pa.array([], pa.list_(pa.struct([(c, pa.int64()) for c in _PIECE.names])))
+        ends = np.searchsorted(np.repeat(text, n), np.arange(len(block) + 1)).astype(np.int32)
+        out.append(pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays(fields, _WINDOW.names)))
+    kinds = pa.struct([("hash", pa.int64()), ("start", pa.int32()), ("known", pa.bool_())])
+    return pa.concat_arrays(out) if out else pa.array([], pa.list_(kinds))
 
 
 _SPAN = T.StructType(
@@ -168,6 +166,13 @@ def _spans(matches: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(np.cumsum(sizes), pa.int32()), pa.StructArray.from_arrays(fields, _SPAN.names))
 
 
+def _compared(rows: DataFrame, *by: str) -> DataFrame:
+    """Sort rows (key, start) that are equal in ``by``, and add whether others are equal (``several``) and come first (``copy``)."""
+    equal = Window.partitionBy(*by)
+    several = [F.min(c).over(equal) != F.max(c).over(equal) for c in ("key", "start")]
+    return rows.withColumn("copy", F.rank().over(equal.orderBy("key", "start")) > 1).withColumn("several", several[0] | several[1])
+
+
 def repeated_passages(documents: DataFrame) -> DataFrame:
     """Word spans of passages of at least 50 words that occur elsewhere, in this or another text.
 
@@ -179,19 +184,24 @@ def repeated_passages(documents: DataFrame) -> DataFrame:
     and text are one document.
     """
     texts = documents.select(F.xxhash64("doc_id", "text").alias("key"), "doc_id", "text")
-    heads = cut_lineage(_heads(texts.select("key", "text")))
-    repeated = heads.groupBy("head").agg(F.count("*").alias("n"), (F.min("whole") != F.max("whole")).alias("differ"))
-    repeated = repeated.where("n > 1").select("head", "differ")
-    wanted = heads.join(repeated, "head").groupBy("key").agg(F.collect_set(F.struct("head", "differ")).alias("wanted"))
-    pieces = texts.join(wanted, "key").select("key", F.explode(_pieces("text", "wanted")).alias("p")).select("key", "p.*")
-    pieces = cut_lineage(pieces)
-    place = F.struct("key", "start")
-    first = pieces.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("_last")).where("first != _last")
-    matches = pieces.join(first.drop("_last"), "hash").select(
-        "key",
-        F.col("start").alias("start_word"),
-        (F.col("start") + F.col("n") + MIN_WORDS - 1).alias("end_word"),
-        (F.col("first") != place).alias("copy"),
+    # One shuffle by head serves all comparisons of anchors.
+    suffixes = _compared(_heads(texts.select("key", "text")).repartition("head"), "head", "whole")
+    head = Window.partitionBy("head")
+    suffixes = suffixes.withColumn("differ", F.min("whole").over(head) != F.max("whole").over(head))
+    suffixes = cut_lineage(suffixes.where("several or differ").select("key", "start", "n", "copy", "several", "differ"))
+
+    # The first of equal anchors stays, or is compared window by window where others share the head only.
+    wanted = suffixes.where("differ and not copy").groupBy("key")
+    wanted = wanted.agg(F.collect_set(F.struct("start", F.col("several").alias("known"))).alias("wanted"))
+    windows = texts.join(wanted, "key").select("key", F.inline(_windows("text", "wanted")))
+    known = F.max("known").over(Window.partitionBy("hash"))
+    windows = _compared(windows, "hash").withColumn("known", known).where("several or known")
+
+    matches = (
+        suffixes.where("copy or not differ")
+        .select("key", "start", "n", "copy")
+        .union(windows.select("key", "start", F.lit(1), "copy"))
+        .select("key", F.col("start").alias("start_word"), (F.col("start") + F.col("n") + MIN_WORDS - 1).alias("end_word"), "copy")
     )
     matches = matches.groupBy("key").agg(F.collect_list(F.struct("start_word", "end_word", "copy")).alias("matches"))
     spans = matches.select("key", F.inline(_spans("matches")))
