@@ -669,3 +669,8 @@ def norm_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     path = scratch_path(spark, "norms")
     reports.norm_table(cells).write.parquet(path)
     return reports.norm_scores(cells, spark.read.parquet(path))
+
+
+def dimension_correlations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How closely every two dimensions of a test agree, to find those that count twice in distances."""
+    return reports.dimension_correlations(spread(_assessments(spark, base_dir)))

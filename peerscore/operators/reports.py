@@ -299,3 +299,33 @@ def norm_scores(cells: DataFrame, norms: DataFrame) -> DataFrame:
     return cells.join(norms, ["test_id", "dimension", "score"]).select(
         "row_key", "test_id", "dimension", "score", "percentile"
     )
+
+
+def dimension_correlations(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
+    """Pearson's correlation of every two dimensions of a test, over the rows with scores on both.
+
+    Pairs are made within a row and summed up before the shuffle, so a frequent test
+    costs no more than others there. The correlation is null where a dimension has only
+    one distinct score, and pairs that fewer than two rows have are left out.
+    """
+    cols = score_columns(df.columns, cfg.dim_prefix)
+    if len(cols) < 2:
+        kinds = "test_id string, dimension_a string, dimension_b string, attempts bigint, correlation double"
+        return df.sparkSession.createDataFrame([], kinds)
+    scores = [F.struct(F.lit(c).alias("name"), F.trim(F.col(f"`{c}`")).try_cast("double").alias("score")) for c in cols]
+    filled = df.where(F.col(cfg.test_col).isNotNull()).select(
+        F.col(cfg.test_col).alias("test_id"), F.filter(F.array(*scores), lambda s: _finite(s["score"])).alias("scores")
+    )
+    pairs = filled.select("test_id", "scores", F.posexplode("scores").alias("at", "a")).select(
+        "test_id", "a", F.explode(F.slice("scores", F.col("at") + 2, F.size("scores"))).alias("b")
+    )
+    a, b = F.col("a.score"), F.col("b.score")
+    varied = (F.min(a) != F.max(a)) & (F.min(b) != F.max(b))
+    # corr() fails on dimensions that don't vary.
+    found = F.try_divide(F.try_divide(F.covar_pop(a, b), F.stddev_pop(a)), F.stddev_pop(b))
+    within = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), found))
+    return (
+        pairs.groupBy("test_id", F.col("a.name").alias("dimension_a"), F.col("b.name").alias("dimension_b"))
+        .agg(F.count(F.lit(1)).alias("attempts"), F.when(varied, F.round(within, 6)).alias("correlation"))
+        .where("attempts > 1")
+    )

@@ -1,7 +1,9 @@
 """Jobs over a folder of random tables, compared with the plain rules. All rows are made up."""
 
 import datetime as dt
+import itertools
 import random
+import statistics
 from collections import Counter, defaultdict
 
 import pytest
@@ -9,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from peerscore import jobs
-from peerscore.operators import pairs
+from peerscore.operators import pairs, reports
 from peerscore.plans import estimate
 from tests import plain
 
@@ -222,6 +224,37 @@ def test_norms_place_each_score_among_its_group(spark, tables):
     assert found == want
 
 
+def test_dimension_correlations(spark, tables):
+    path, old, _ = tables
+    both = defaultdict(list)
+    for row in (dict(zip(FIELDS, r)) for r in old):
+        scores = {}
+        for c in COLUMNS:
+            try:
+                scores[c] = float(row[c])
+            except (TypeError, ValueError):
+                continue
+        scores = {c: s for c, s in scores.items() if s == s}
+        if row["TESTID"] is not None:
+            for a, b in itertools.combinations(scores, 2):
+                both[row["TESTID"], a, b].append((scores[a], scores[b]))
+    want = {}
+    for key, pairs_ in both.items():
+        x, y = zip(*pairs_)
+        if len(x) > 1:
+            varied = len(set(x)) > 1 and len(set(y)) > 1
+            want[key] = (len(x), pytest.approx(statistics.correlation(x, y), abs=2e-6) if varied else None)
+    found = {(r.test_id, r.dimension_a, r.dimension_b): (r.attempts, r.correlation) for r in jobs.dimension_correlations(spark, path).collect()}
+    assert found == want
+
+
+def test_dimensions_with_one_score_have_no_correlation(spark):
+    rows = [("k1", None, "T", "1", "3"), ("k2", "t", "T", "1.0", "4"), ("k3", "t", None, "2", "5"), ("k4", "t", "U", "2", "x")]
+    table = spark.createDataFrame(rows, "row_key string, TENANTID string, TESTID string, D_2 string, D_10 string")
+    assert [tuple(r) for r in reports.dimension_correlations(table).collect()] == [("T", "D_10", "D_2", 2, None)]
+    assert reports.dimension_correlations(table.drop("D_2")).count() == 0
+
+
 def test_store_jobs(spark, tables):
     path, old, _ = tables
     before = {r["row_key"]: r["similarity"] for r in spark.read.parquet(f"{path}/match_store.parquet").collect()}
