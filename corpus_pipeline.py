@@ -3,11 +3,14 @@
 Each stage takes ``(spark, docs, base_dir)`` and returns the documents that it keeps,
 with their columns; the last one returns the place of every piece of text in the
 training sequences. ``run`` writes each stage's result and reads it for the next.
+Documents may have further columns of any name; all stages but the last keep them.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,12 +20,34 @@ from peerscore.llm.tokens import token_ids
 from peerscore.session import scratch_path
 from peerscore.sources.tables import load
 
+COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
+
+
+def keeps_columns(stage: Stage) -> Stage:
+    """Carry columns that the stage doesn't know in a struct, so that their names can't clash with its own."""
+
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
+        others = [c for c in docs.columns if c not in COLUMNS]
+        if not others:
+            return stage(spark, docs, base_dir)
+        known = [c for c in docs.columns if c in COLUMNS]
+        packed = docs.select(*known, F.struct(*[docs[f"`{c}`"] for c in others]).alias("_others"))
+        kept = stage(spark, packed, base_dir)
+        return kept.select(*[kept["_others"][c].alias(c) if c in others else kept[c] for c in docs.columns])
+
+    return run_stage
+
+
+@keeps_columns
 def quality_rules(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop documents that fail the counts or lie outside their language's perplexity band."""
     return quality.assess(docs).where("kept").select(*docs.columns)
 
 
+@keeps_columns
 def repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Remove runs of lines that occur earlier, and documents of which nothing is left."""
     shortened = line_dedup.remove_repeated_lines(docs).where("n_removed = 0 or text != ''")
@@ -30,11 +55,13 @@ def repeated_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     return shortened.withColumn("n_chars", length.cast("long")).select(*docs.columns)
 
 
+@keeps_columns
 def near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Keep one document of each group that shares most of its five-word shingles."""
     return jaccard.keep_one_of_each_group(docs)
 
 
+@keeps_columns
 def mix_sources(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Repeat or drop documents so that sources reach their target sizes."""
     sized = docs.withColumn("size", mixing.word_count(F.col("text")))
