@@ -114,8 +114,8 @@ def remove_repeated_lines(documents: DataFrame) -> DataFrame:
         F.collect_set(F.struct("line", "end", "copy")).alias("_repeated"), F.max("copy").alias("_any")
     )
     rows = keyed.join(repeated.where("_any"), "_key", "left")
-    # Texts without a copy don't go through Python.
+    # Texts without a copy don't go through Python, and the others do once, however the result is filtered.
     same = rows.where("_repeated is null").select(*own, F.lit(0).alias("n_removed"))
-    changed = rows.where("_repeated is not null").withColumn("_new", _without("text", "_repeated"))
+    changed = rows.where("_repeated is not null").withColumn("_new", _without.asNondeterministic()("text", "_repeated"))
     changed = changed.withColumn("text", F.col("_new.text")).select(*own, F.col("_new.n").alias("n_removed"))
     return same.union(changed)
