@@ -239,7 +239,7 @@ def assess(documents: DataFrame) -> DataFrame:
     rows = documents.select(
         *[c for c in documents.columns if c not in added],
         once(F.coalesce("text", F.lit(""))).alias("_m"),
-        (SHORT_TEXT_NOISE / F.sqrt(F.octet_length("text"))).alias("_noise"),
+        (SHORT_TEXT_NOISE / F.sqrt(F.greatest(F.octet_length("text"), F.lit(1)))).alias("_noise"),
         log_perplexity(F.col("text"), model, documents).alias("log_perplexity"),
     )
     failed = (F.col("_m.n_words") < MIN_WORDS) | (

@@ -275,6 +275,15 @@ def test_quality_measures_and_verdict(documents):
     assert quality.assess(documents([])).count() == 0
 
 
+def test_an_empty_text_fails_the_quality_rules(documents):
+    found = {r["doc_id"]: r for r in quality.assess(documents([(1, ""), (2, None), (3, "one two")])).collect()}
+    assert [(found[i]["n_words"], found[i]["base_failed"], found[i]["kept"]) for i in (1, 2, 3)] == [
+        (0, True, False),
+        (0, True, False),
+        (2, True, False),
+    ]
+
+
 def test_texts_with_stray_symbols_are_rejected(documents):
     rng = random.Random(7)
     word = lambda: "".join(rng.choices(["ta", "re", "mi", "lo", "son", "per"], k=3))
