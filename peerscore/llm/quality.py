@@ -1,12 +1,12 @@
 """Quality rules: counts of words, symbols and repeats, and an n-gram perplexity band per language.
 
-The language model is a modified Kneser-Ney model of four neighbouring characters,
-which knows the spelling of every language in the corpus and needs no word list.
-Bytes are folded to 64 symbols, so there are at most 2^24 four-grams however large
-the corpus is; Spark counts them over all texts, and the model fits into every task
-as arrays sorted by the four-gram's key. A text is rejected when its perplexity lies
-outside the band of its language: above it are garbled texts, below it texts that
-repeat themselves.
+The language model is a modified Kneser-Ney model of four neighbouring bytes, which
+knows the spelling of every language in the corpus and needs no word list. Letters of
+all scripts stay apart; only case, the value of digits and the kind of rare marks are
+left out. Spark counts the four-grams over all texts; text in natural languages has some
+hundred thousand different ones, so the model fits into every task as sorted arrays. A
+text is rejected when its perplexity lies outside the band of its language: above it are
+garbled texts, below it texts that repeat themselves.
 """
 
 from __future__ import annotations
@@ -23,7 +23,8 @@ from pyspark.sql import types as T
 from .small import broadcast_if_small
 from .spans import Texts, blocks, mix, shingles
 
-SYMBOL_BITS = 6
+#: Different four-grams that a task holds before it hands their counts on.
+HELD_FOURGRAMS = 1 << 20
 MIN_WORDS = 20
 REPEAT_WINDOW = 8
 MAX_REPEAT_PERCENT = 30
@@ -32,29 +33,28 @@ MIN_SPREAD = 0.03
 SHORT_TEXT_NOISE = 1.5
 
 
-def _symbols() -> np.ndarray:
-    """Symbol of each byte: letters without case, one for digits, one for white space, a few for the rest."""
-    table = np.full(256, 33)
-    table[[9, 10, 11, 12, 13, 32]] = 26
-    table[48:58] = 27
-    table[97:123] = table[65:91] = np.arange(26)
-    for i, mark in enumerate(b".,'-!"):
-        table[mark] = 28 + i
-    table[128:192] = 34 + np.arange(64) % 24
-    table[192:] = 58 + np.arange(64) % 6
-    return table.astype(np.int32)
+def _plain_bytes() -> np.ndarray:
+    """Each byte as the model sees it: A-Z as a-z, and one byte each for digits, white space and rare marks."""
+    table = np.arange(256, dtype=np.uint32)
+    table[:48] = table[58:65] = table[91:97] = table[123:128] = ord("#")
+    table[[9, 10, 11, 12, 13, 32]] = ord(" ")
+    table[48:58] = ord("0")
+    table[65:91] = table[97:123]
+    for mark in b".,'-!":
+        table[mark] = mark
+    return table
 
 
-_SYMBOL = _symbols()
+_PLAIN = _plain_bytes()
 _MARK = np.isin(np.arange(256), list(b"#*$%&|<>"))
 
 
 def _fourgrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """Key of the four bytes that begin at each position, and whether they lie in one text."""
-    s = _SYMBOL[texts.data]
+    s = _PLAIN[texts.data]
     if len(s) < 4:
-        return np.zeros(0, np.int32), np.zeros(0, bool)
-    keys = s[:-3] << 18 | s[1:-2] << 12 | s[2:-1] << 6 | s[3:]
+        return np.zeros(0, np.uint32), np.zeros(0, bool)
+    keys = s[:-3] << 24 | s[1:-2] << 16 | s[2:-1] << 8 | s[3:]
     whole = np.ones(len(s) + 1, bool)
     for back in (1, 2, 3):
         whole[np.maximum(texts.starts[1:] - back, 0)] = False
@@ -64,36 +64,71 @@ def _fourgrams(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
 def count_fourgrams(texts: DataFrame) -> DataFrame:
     """Occurrences of every four-gram key in all rows of a one-column text table."""
 
+    def total(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        found, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
+        return found, np.bincount(place, np.concatenate([n for _, n in parts]), len(found)).astype(np.int64)
+
+    def rows(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        found, n = total(parts)
+        for i in range(0, len(found), 1 << 16):
+            part = slice(i, i + (1 << 16))
+            yield pa.record_batch([pa.array(found[part].astype(np.int64)), pa.array(n[part])], ["key", "n"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(1 << 4 * SYMBOL_BITS, np.int64)
+        parts, held = [], 0
         for batch in batches:
             for _, _, block in blocks(batch.column(0)):
                 keys, whole = _fourgrams(block)
-                found, n = np.unique(keys[whole], return_counts=True)
-                counts[found] += n
-        found = np.flatnonzero(counts)
-        for i in range(0, len(found), 1 << 16):
-            part = found[i : i + (1 << 16)]
-            yield pa.record_batch([pa.array(part.astype(np.int32)), pa.array(counts[part])], ["key", "n"])
+                parts.append(np.unique(keys[whole], return_counts=True))
+                held += len(parts[-1][0])
+                if held > 2 * HELD_FOURGRAMS:
+                    parts = [total(parts)]
+                    held = len(parts[0][0])
+                    if held > HELD_FOURGRAMS:
+                        yield from rows(parts)
+                        parts, held = [], 0
+        if parts:
+            yield from rows(parts)
 
-    return texts.mapInArrow(count, "key int, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    return texts.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
 
 
 @dataclass
-class KneserNey:
-    """Natural log probability of the last symbol of each four-gram seen, and of any other by its last three."""
+class Level:
+    """Sequences of one length: the probability of each one's last byte, and the weight each context leaves to shorter ones."""
 
     keys: np.ndarray
-    seen: np.ndarray
-    context: np.ndarray
-    shorter: np.ndarray
+    known: np.ndarray
+    contexts: np.ndarray
+    left: np.ndarray
+
+
+@dataclass
+class KneserNey:
+    """Probability of the last byte of a four-gram after the others; ``levels`` begin with single bytes."""
+
+    levels: list[Level]
+
+    def probability(self, keys: np.ndarray, length: int | None = None) -> np.ndarray:
+        """Look up the last ``length`` bytes of each key (all levels if not given), and unseen ones by fewer bytes."""
+        length = len(self.levels) if length is None else length
+        if not length:
+            return np.full(len(keys), 1 / 256)
+        level = self.levels[length - 1]
+        keys = keys & np.uint32((1 << 8 * length) - 1)
+        at, seen = _find(level.keys, keys)
+        out = level.known[at]
+        if not seen.all():
+            other = keys[~seen]
+            at, met = _find(level.contexts, other >> 8)
+            out[~seen] = np.where(met, level.left[at], 1) * self.probability(other, length - 1)
+        return out
+
 
-    def log_probability(self, keys: np.ndarray) -> np.ndarray:
-        if not len(self.keys):
-            return np.full(len(keys), -np.log(1 << SYMBOL_BITS))
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        other = self.context[keys >> SYMBOL_BITS] + self.shorter[keys & (1 << 3 * SYMBOL_BITS) - 1]
-        return np.where(self.keys[at] == keys, self.seen[at], other)
+def _find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Place of each value in an ascending array, and whether it is there."""
+    at = np.minimum(np.searchsorted(ordered, values), len(ordered) - 1)
+    return at, ordered[at] == values
 
 
 def _discounts(n: np.ndarray) -> np.ndarray:
@@ -105,38 +140,31 @@ def _discounts(n: np.ndarray) -> np.ndarray:
     return np.clip([0, 1 - 2 * y * n2 / n1, 2 - 3 * y * n3 / n2, 3 - 4 * y * n4 / n3], [0, 0.1, 0.1, 0.1], [0, 1, 2, 3])
 
 
-def _interpolate(keys: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each seen key given the shorter model's, and the weight that each context leaves to that model."""
+def _level(keys: np.ndarray, n: np.ndarray, shorter: np.ndarray) -> Level:
+    """Interpolate the discounted counts of ascending keys with the shorter model's probabilities."""
     off = _discounts(n)[np.minimum(n, 3)]
-    contexts = keys >> SYMBOL_BITS
-    size = len(shorter)
-    total = np.bincount(contexts, n, size)
-    left = np.divide(np.bincount(contexts, off, size), total, out=np.ones(size), where=total > 0)
-    return (n - off) / total[contexts] + left[contexts] * shorter[keys & size - 1], left
+    contexts, start, of = np.unique(keys >> 8, return_index=True, return_inverse=True)
+    total = np.add.reduceat(n, start)
+    left = np.add.reduceat(off, start) / total
+    return Level(keys, (n - off) / total[of] + left[of] * shorter, contexts, left)
 
 
 def fit(keys: np.ndarray, n: np.ndarray) -> KneserNey:
     """Fit the model to four-gram counts. Shorter models count in how many contexts a sequence occurs."""
+    model = KneserNey([])
+    if not len(keys):
+        return model
     order = np.argsort(keys)
-    keys, n = keys[order].astype(np.int64), n[order]
-    levels = [(keys, n)]
+    counts = [(keys[order].astype(np.uint32), n[order])]
     for length in (3, 2, 1):
-        found, contexts = np.unique(levels[-1][0] & (1 << length * SYMBOL_BITS) - 1, return_counts=True)
-        levels.append((found, contexts))
-    shorter = np.full(1, 1 / (1 << SYMBOL_BITS))
-    for length, (found, counts) in zip((1, 2, 3), reversed(levels[1:]), strict=True):
-        # One symbol has no context: the uniform distribution stands below it.
-        below = shorter if length > 1 else np.full(1, shorter[0])
-        known, left = _interpolate(found, counts, below)
-        every = np.arange(1 << length * SYMBOL_BITS)
-        shorter = left[every >> SYMBOL_BITS] * below[every & len(below) - 1]
-        shorter[found] = known
-    known, left = _interpolate(keys, n, shorter)
-    return KneserNey(keys, np.log(known), np.log(np.maximum(left, 1e-12)), np.log(shorter))
+        counts.append(np.unique(counts[-1][0] & np.uint32((1 << 8 * length) - 1), return_counts=True))
+    for found, times in reversed(counts):
+        model.levels.append(_level(found, times, model.probability(found)))
+    return model
 
 
 def fit_corpus(documents: DataFrame) -> KneserNey:
-    """The model of all texts of a corpus; at most 2^24 counts come to Spark's driver."""
+    """The model of all texts of a corpus; one count per different four-gram comes to Spark's driver."""
     counts = count_fourgrams(documents.select("text")).toArrow()
     return fit(counts["key"].to_numpy(), counts["n"].to_numpy())
 
@@ -151,7 +179,7 @@ def log_perplexity(text: Column, model: KneserNey, documents: DataFrame) -> Colu
         for _, _, block in blocks(texts):
             keys, whole = _fourgrams(block)
             found, place = np.unique(keys, return_inverse=True)
-            sums = np.concatenate([[0], np.cumsum(np.where(whole, shared.value.log_probability(found)[place], 0))])
+            sums = np.concatenate([[0], np.cumsum(np.where(whole, np.log(shared.value.probability(found))[place], 0))])
             a, b = (np.minimum(x, len(keys)) for x in (block.starts[:-1], block.starts[1:]))
             count = np.maximum(np.diff(block.starts) - 3, 0)
             out.append(np.divide(sums[a] - sums[b], count, out=np.full(len(block), np.nan), where=count > 0))

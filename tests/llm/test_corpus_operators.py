@@ -284,6 +284,13 @@ def test_an_empty_text_fails_the_quality_rules(documents):
     ]
 
 
+def test_the_language_model_tells_letters_of_all_scripts_apart(documents):
+    letters = [chr(c) for c in [*range(0xC0, 0x250), *range(0x400, 0x460)]]
+    counts = quality.count_fourgrams(documents([(i, c * 2) for i, c in enumerate(letters)]).select("text"))
+    assert counts.count() == len(letters)
+    assert {r["n"] for r in counts.collect()} == {1}
+
+
 def test_texts_with_stray_symbols_are_rejected(documents):
     rng = random.Random(7)
     word = lambda: "".join(rng.choices(["ta", "re", "mi", "lo", "son", "per"], k=3))
