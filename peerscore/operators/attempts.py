@@ -48,7 +48,7 @@ def _identity_sql(cfg: SimilarityConfig) -> list[str]:
     ]
 
 
-def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT, *, named: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT, *, named: bool = False, layout: bool = False) -> DataFrame:
     """Parse every row of a wide assessment table, keeping the reject reason.
 
     Output columns: the attempt columns, plus ``reason`` (null for a good row),
@@ -58,7 +58,9 @@ def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT, *, named: bool =
     double (exponent and NaN allowed) rejects the row.
 
     With ``named``, ``dims`` holds the dimension of each score: the place of its column
-    among :func:`~peerscore.functions.columns.score_columns`. Columns in ``keep`` are kept.
+    among :func:`~peerscore.functions.columns.score_columns`. With ``layout``, a column of
+    that name lists the score columns that hold a cell, ascending. It is made from the
+    staged cells: beside them, Spark's optimizer would rewrite it for every subset of them.
 
     Each cell is parsed once in a first projection; every later expression is
     a flat n-ary function (``array``, ``least``, ``greatest``) over those
@@ -67,16 +69,16 @@ def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT, *, named: bool =
     that a wide table costs one call to the session, not one per column.
     """
     cols = score_columns(df.columns, cfg.dim_prefix)
-    kept = [*keep, *(["dims"] if named else [])]
+    kept = [*(["layout"] if layout else []), *(["dims"] if named else [])]
     if not cols:
-        dims = ["CAST(array() AS array<smallint>) AS dims"] if named else []
-        staged = df.selectExpr(*_identity_sql(cfg), *map(_q, keep), "CAST(array() AS array<double>) AS scores", *dims)
+        types = {"scores": "double", "layout": "string", "dims": "smallint"}
+        empty = [f"CAST(array() AS array<{types[c]}>) AS {c}" for c in ["scores", *kept]]
+        staged = df.selectExpr(*_identity_sql(cfg), *empty)
         none = F.lit(None).cast("string")
         return _finish(staged, cfg, F.lit(None).cast("int"), none, none, kept)
     n = len(cols)
     staged = df.selectExpr(
         *_identity_sql(cfg),
-        *map(_q, keep),
         *[f"{_q(c)} AS _r{i}" for i, c in enumerate(cols)],
         *[f"CASE WHEN {_q(c)} != '' THEN try_cast(trim({_q(c)}) AS double) END AS _v{i}" for i, c in enumerate(cols)],
     )
@@ -88,7 +90,9 @@ def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT, *, named: bool =
     last_filled = nary("greatest", [f"CASE WHEN _r{i} != '' THEN {i + 1} END" for i in range(n)])
     first_empty = nary("least", [f"CASE WHEN _r{i} = '' THEN {i + 1} END" for i in range(n)])
     bad = f"least({first_bad}, CASE WHEN {first_empty} < {last_filled} THEN {first_empty} END)"
-    names = "array(" + ", ".join("'" + c.replace("'", "\\'") + "'" for c in cols) + ")"
+    texts = ["'" + c.replace("'", "\\'") + "'" for c in cols]
+    names = f"array({', '.join(texts)})"
+    filled = ", ".join(f"CASE WHEN _r{i} IS NOT NULL THEN {c} END" for i, c in enumerate(texts))
     raws = f"array({', '.join(f'_r{i}' for i in range(n))})"
     dims = f"array_compact(array({', '.join(f'CASE WHEN _v{i} IS NOT NULL THEN {i}S END' for i in range(n))})) AS dims"
     # The offending cell is looked up only for rejected rows, so good rows
@@ -101,8 +105,8 @@ def parse_wide(df: DataFrame, cfg: SimilarityConfig = DEFAULT, *, named: bool =
         "_tenant",
         "_user",
         f"array_compact(array({', '.join(f'_v{i}' for i in range(n))})) AS scores",
+        *([f"array_compact(array({filled})) AS layout"] if layout else []),
         *([dims] if named else []),
-        *map(_q, keep),
         f"{bad} AS _bad_idx",
         f"CASE WHEN ({bad}) IS NOT NULL THEN element_at({names}, {bad}) END AS _bad_column",
         f"CASE WHEN ({bad}) IS NOT NULL THEN element_at({raws}, {bad}) END AS _bad_value",

@@ -196,14 +196,6 @@ def bad_score_report(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFram
     )
 
 
-def with_layout(df: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
-    """Add ``layout`` to each row: the ascending list of score columns that hold a cell."""
-    cols = score_columns(df.columns, cfg.dim_prefix)
-    names = ", ".join(f"CASE WHEN `{c}` IS NOT NULL THEN '{c}' END" for c in cols)
-    expr = f"array_compact(array({names}))" if cols else "CAST(array() AS array<string>)"
-    return df.selectExpr("*", f"{expr} AS layout")
-
-
 def cohort_layout_mismatch(qualified: DataFrame) -> DataFrame:
     """Eligible attempts whose filled columns (``layout``) differ from their cohort's most common set."""
     with_layout = qualified.select("source_key", *COHORT, "n_dims", "layout")

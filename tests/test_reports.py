@@ -55,7 +55,7 @@ def test_retakes_duplicates_and_layouts(spark):
     assert hist == {"u1*******": (3, "k1", "k3", 2)}
     dups = [(r.USERID, r.copies, r.kept_key, r.keys) for r in reports.reloaded_duplicates(df).collect()]
     assert dups == [("u1", 2, "k1", ["k1", "k2"])]
-    qualified = cohorts.qualify(att.good_attempts(att.parse_wide(reports.with_layout(df), keep=["layout"])))
+    qualified = cohorts.qualify(att.good_attempts(att.parse_wide(df, layout=True)))
     mism = {r.source_key: (r.missing, r.extra) for r in reports.cohort_layout_mismatch(qualified).collect()}
     assert mism == {"k5": ([], ["D_12"])}
 
@@ -68,3 +68,10 @@ def test_bad_scores_and_coverage(spark):
     cov = {r.dimension: (r.cells, r.readable, r.min_score, r.max_score) for r in reports.dimension_coverage(df).collect()}
     assert cov["D_01"] == (2, 1, 8.0, 8.0)
     assert cov["D_03"] == (2, 1, 9.0, 9.0)
+
+
+def test_layout_of_a_table_with_many_columns(spark):
+    rows = [(f"k{i}", f"u{i}", rep(8.0, 60)) for i in range(3)] + [("odd", "u9", [8.0] * 58 + [None, 8.0])]
+    qualified = cohorts.qualify(att.good_attempts(att.parse_wide(wide_table(spark, rows), layout=True)))
+    found = reports.cohort_layout_mismatch(qualified).collect()
+    assert [(r["source_key"], r["n_dims"], r["missing"], r["extra"]) for r in found] == [("odd", 59, ["D_59"], [])]
