@@ -4,8 +4,9 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
-from peerscore.config import SimilarityConfig
+from peerscore.config import DEFAULT, SimilarityConfig
 from peerscore.operators import attempts as att
 from peerscore.operators import cohorts, pairs
 from tests.helpers import wide_table
@@ -107,3 +108,9 @@ def test_plan_has_no_cartesian_product_or_python(spark):
     assert "CartesianProduct" not in plan
     assert "BroadcastNestedLoopJoin" not in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_copies_of_an_attempt_grow_slower_than_its_cell(spark):
+    sizes = spark.createDataFrame([(1,), (50,), (51,), (5000,), (500000,)], "n long")
+    tiles = sizes.select(pairs.tiles_per_side(F.col("n"), DEFAULT.with_(tile_rows=50)).alias("t"))
+    assert [r["t"] for r in tiles.collect()] == [1, 1, 2, 10, 100]
