@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscore.config import COHORT, DEFAULT, SimilarityConfig
-from peerscore.operators import cohorts
+from peerscore.operators import cohorts, pairs
 from peerscore.plans import sweep
 
 PERSON = [*COHORT, "user_id", "cohort_min_dims"]
@@ -55,9 +55,13 @@ def retakes(qualified: DataFrame, vectors: DataFrame) -> DataFrame:
     second = attempts.select(*PERSON, F.col("scores").alias("right_scores"), F.col("source_key").alias("r"))
     other_length = first.join(second, PERSON).where("size(left_scores) != size(right_scores) and l < r")
     columns = ["cohort_min_dims", "left_scores", "right_scores"]
-    return same_length.select(*columns, F.expr("l * r AS n")).unionByName(
+    compared = same_length.select(*columns, F.expr("l * r AS n")).unionByName(
         other_length.select(*columns, F.lit(1).cast("long").alias("n"))
     )
+    gaps = pairs.gap_diffs(F.col("left_scores"), F.col("right_scores"))
+    widest = F.array_max(F.transform(gaps, lambda x: F.abs(x))).alias("widest")
+    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, x: total + x * x)).alias("distance")
+    return compared.select("cohort_min_dims", "n", F.inline(F.array(F.struct(widest, distance))))
 
 
 def threshold_calibration(attempts: DataFrame, grid: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:

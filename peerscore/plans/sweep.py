@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscore.config import COHORT, DEFAULT, SimilarityConfig
-from peerscore.operators import cohorts, pairs
+from peerscore.operators import closeness, cohorts, pairs
 
 LEVELS = ["_gap", "_similarity", "_dims"]
 
@@ -69,17 +69,15 @@ def count_passing(
 ) -> DataFrame:
     """Pairs that pass each combination of levels.
 
-    ``scored`` holds left_scores, right_scores, cohort_min_dims and ``n``, the number of
+    ``scored`` holds the widest gap, the distance, cohort_min_dims and ``n``, the number of
     pairs that a row stands for. Returns ``keys``, the levels and ``pairs``.
     """
-    gaps = pairs.gap_diffs(F.col("left_scores"), F.col("right_scores"))
-    distance = F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, x: total + x * x))
     measured = scored.select(
         *keys,
         "cohort_min_dims",
         "n",
-        F.array_max(F.transform(gaps, lambda x: F.abs(x))).alias("_widest"),
-        pairs.similarity_of(distance, cfg.decay).alias("_score"),
+        F.col("widest").alias("_widest"),
+        pairs.similarity_of(F.col("distance"), cfg.decay).alias("_score"),
     )
     close = (F.col("_widest") <= levels.gaps[-1]) & (F.col("_score") > levels.similarities[0]) & ~F.isnan("_score")
     gap = _below(levels.gaps, F.col("_widest")).alias("_gap")
@@ -95,10 +93,9 @@ def count_passing(
 
 
 def pairs_of_people(attempts: DataFrame, levels: Levels, cfg: SimilarityConfig) -> DataFrame:
-    """Candidate pairs of different people for the loosest setting, ready to be counted."""
+    """Pairs of different people within the loosest gap, ready to be counted."""
     loose = levels.loosest(cfg)
-    qualified = cohorts.qualify(attempts, loose)
-    found = pairs.candidate_pairs(qualified, loose, carry=("cohort_min_dims",), different_users=True)
+    found = closeness.close_pairs(cohorts.qualify(attempts, loose), loose, carry=("cohort_min_dims",))
     return found.withColumnRenamed("left_cohort_min_dims", "cohort_min_dims").withColumn("n", F.lit(1))
 
 
