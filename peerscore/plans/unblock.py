@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerscore.config import COHORT, DEFAULT, SimilarityConfig
-from peerscore.operators import pairs
+from peerscore.operators import closeness, pairs
 
 
 def unblock_cohorts(attempts: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
@@ -36,11 +36,12 @@ def unblock_cohorts(attempts: DataFrame, cfg: SimilarityConfig = DEFAULT) -> Dat
         .withColumn("as_ten", ~F.col("high") & (F.col("mean_score") >= cfg.min_mean_ten))
         .where("as_scaled or as_ten")
     )
-    found = pairs.candidate_pairs(rest, cfg, carry=("as_scaled", "as_ten"), different_users=True).where(
+    found = closeness.close_pairs(rest, cfg, carry=("as_scaled", "as_ten")).where(
         "(left_as_scaled and right_as_scaled) or (left_as_ten and right_as_ten)"
     )
+    scored = found.withColumn("similarity", pairs.similarity_of(F.col("distance"), cfg.decay))
     gained = (
-        pairs.keep_similar(pairs.score_pairs(found, cfg), cfg.min_similarity)
+        pairs.keep_similar(scored, cfg.min_similarity)
         .groupBy(*COHORT)
         .agg(
             F.count_if(F.expr("left_as_scaled and right_as_scaled")).alias("without_short"),
