@@ -9,14 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscore.config import COHORT, DEFAULT, SimilarityConfig
-from peerscore.operators import pairs
-
-#: Dimensions of each cohort by which pairs are found; most attempts have them all.
-ANCHORS = 3
+from peerscore.operators import closeness, pairs
 
 
 def _score_of(side: str, dimension: Column) -> Column:
@@ -35,8 +32,7 @@ def explain_matches(qualified: DataFrame, names: Sequence[str], cfg: SimilarityC
     ``widest_gap`` and ``widest_dimension`` follow the positions, as the match did;
     ``named_gap`` is the widest gap between scores of one dimension (null without any).
     """
-    candidates = pairs.candidate_pairs(qualified, cfg, carry=("dims",), different_users=True)
-    matches = pairs.keep_similar(pairs.score_pairs(candidates, cfg), cfg.min_similarity)
+    matches = pairs.keep_similar(closeness.scored_pairs(qualified, cfg, ("scores", "dims")), cfg.min_similarity)
     gaps = pairs.gap_diffs(F.col("left_scores"), F.col("right_scores"))
     widest = F.array_max(F.transform(gaps, lambda x, i: F.struct(F.abs(x).alias("gap"), (-i).alias("back"))))
     other = F.transform("left_dims", lambda d, i: ~F.get("right_dims", i).eqNullSafe(d))
@@ -53,79 +49,25 @@ def explain_matches(qualified: DataFrame, names: Sequence[str], cfg: SimilarityC
     )
 
 
-def _with_anchors(qualified: DataFrame) -> DataFrame:
-    """Add ``anchors``: the scores on the cohort's most frequent dimensions, null where missing."""
-    filled = qualified.select(*COHORT, F.explode("dims").alias("dim")).groupBy(*COHORT, "dim").agg(F.count("*").alias("n"))
-    order = Window.partitionBy(*COHORT).orderBy(F.desc("n"), "dim")
-    usual = filled.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= ANCHORS)
-    per_cohort = usual.groupBy(*COHORT).agg(F.array_sort(F.collect_list("dim")).alias("_usual"))
-    place = F.transform("_usual", lambda d: F.array_position("dims", d).cast("int"))
-    scores = F.transform(place, lambda i: F.when(i > 0, F.get("scores", i - 1)))
-    return qualified.join(per_cohort, COHORT).withColumn("anchors", scores).drop("_usual")
-
-
-def _pairs_without_anchor(attempts: DataFrame, cfg: SimilarityConfig) -> DataFrame:
-    """Pairs of different people of which at least one lacks an anchor.
-
-    Few attempts do. They meet their whole cohort, which is dealt over tiles of
-    ``tile_rows`` attempts, so that a large cohort takes many tasks.
-    """
-    tiles = F.ceil(F.col("cohort_eligible") / cfg.tile_rows).cast("int")
-    whole = ~F.exists("anchors", lambda a: a.isNull())
-    one = attempts.where(~whole).select(
-        *COHORT, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("_tile"),
-        *[F.col(c).alias(f"a_{c}") for c in ("source_key", "user_id", "scores", "dims")],
-    )
-    other = attempts.select(
-        *COHORT, F.pmod(F.xxhash64("source_key"), tiles).cast("int").alias("_tile"), whole.alias("_whole"),
-        *[F.col(c).alias(f"b_{c}") for c in ("source_key", "user_id", "scores", "dims")],
-    )
-    met = one.join(other, [*COHORT, "_tile"]).where(
-        "a_user_id != b_user_id and a_dims != b_dims and (_whole or a_source_key < b_source_key)"
-    )
-    first = F.col("a_source_key") < F.col("b_source_key")
-
-    def side(name: str, column: str, left: bool) -> Column:
-        a, b = F.col(f"a_{column}"), F.col(f"b_{column}")
-        return F.when(first == F.lit(left), a).otherwise(b).alias(f"{'left' if left else 'right'}_{name}")
-
-    columns = {"key": "source_key", "user": "user_id", "scores": "scores", "dims": "dims"}
-    return met.select(*COHORT, *[side(n, c, left) for n, c in columns.items() for left in (True, False)])
-
-
 def missed_matches(qualified: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     """Pairs of people who match by dimension, but not by position.
 
     They share at least ``min_dims`` dimensions and pass the job's gap and similarity
     rules on those. Attempts with the same dimensions compare alike in both ways, so only
-    pairs with different ones are looked at. Most are found by the grid of the pair join,
-    laid over the cohort's most frequent dimensions instead of the first positions.
+    pairs with different ones are looked at.
     """
-    attempts = _with_anchors(qualified)
-    whole = attempts.where(~F.exists("anchors", lambda a: a.isNull()))
-    by_anchor = whole.withColumnsRenamed({"scores": "vector", "anchors": "scores"})
-    near = (
-        pairs.candidate_pairs(by_anchor, cfg, block_min_dims=ANCHORS, carry=("dims", "vector"), different_users=True)
-        .where("left_dims != right_dims")
-        .drop("left_scores", "right_scores")
-        .withColumnsRenamed({"left_vector": "left_scores", "right_vector": "right_scores"})
-    )
-    found = near.unionByName(_pairs_without_anchor(attempts, cfg)).withColumn("_shared", _shared())
-    gap, enough = F.lit(cfg.max_gap), F.size("_shared") >= cfg.min_dims
-
-    def add(total: Column, dimension: Column) -> Column:
-        apart = _score_of("left", dimension) - _score_of("right", dimension)
-        return F.when(F.abs(apart) <= gap, total + apart * apart)
-
-    by_name = pairs.similarity_of(F.sqrt(F.aggregate("_shared", F.lit(0.0), add)), cfg.decay)
+    found = closeness.close_by_dimension(qualified, cfg, ("source_key", "user_id", "scores", "n_dims"))
     squares = pairs.gap_sum_squares(F.col("left_scores"), F.col("right_scores"), cfg.max_gap)
     by_place = pairs.similarity_of(F.sqrt(squares), cfg.decay)
     least = F.lit(cfg.min_similarity)
-    close = found.where(enough).withColumn("similarity", by_name).where(F.col("similarity") > least)
+    close = found.withColumn("similarity", pairs.similarity_of(F.col("distance"), cfg.decay)).where(
+        F.col("similarity") > least
+    )
     return close.where(~F.coalesce(by_place > least, F.lit(False))).select(
-        *pairs.PAIR_COLUMNS,
-        F.size("_shared").alias("shared"),
-        (F.size("left_dims") - F.size("_shared")).alias("left_only"),
-        (F.size("right_dims") - F.size("_shared")).alias("right_only"),
+        *COHORT,
+        *[F.col(f"{s}_{old}").alias(f"{s}_{new}") for old, new in closeness.PAIR_NAMES.items() for s in ("left", "right")],
+        "shared",
+        (F.col("left_n_dims") - F.col("shared")).alias("left_only"),
+        (F.col("right_n_dims") - F.col("shared")).alias("right_only"),
         "similarity",
     )
