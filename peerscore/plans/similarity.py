@@ -1,9 +1,9 @@
 """The similarity job: from raw assessments to stored result rows.
 
 Order of steps (each a lazy DataFrame transformation, one plan in the end):
-parse and validate rows -> cohort facts -> eligible attempts -> blocked,
-tiled pair join -> gap test and distance in one fold -> similarity threshold
--> retake choice -> mirrored, salted result rows.
+parse and validate rows -> cohort facts -> eligible attempts -> gap test and
+distance of all pairs, in blocks of attempts -> similarity threshold -> retake
+choice -> mirrored, salted result rows.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from peerscore.config import DEFAULT, SimilarityConfig
 from peerscore.operators import attempts as att
-from peerscore.operators import cohorts, pairs, results
+from peerscore.operators import closeness, cohorts, pairs, results
 from peerscore.session import cut_lineage
 from peerscore.sources.tables import spread
 
@@ -50,14 +50,14 @@ def run_on_parsed(
     """Run the job on rows already parsed by :mod:`peerscore.operators.attempts`."""
     good = att.good_attempts(parsed)
     qualified = cohorts.qualify(good, cfg)
-    matches = pairs.similar_pairs(qualified, cfg)
+    matches = closeness.similar_pairs(qualified, cfg)
     resolved = pairs.resolved_matches(matches)
     return SimilarityRun(parsed, good, qualified, matches, results.format_results(resolved, cfg), observation)
 
 
 def results_of_attempts(attempts: DataFrame, cfg: SimilarityConfig = DEFAULT) -> DataFrame:
     """Result rows of the job for attempts that are already parsed and valid."""
-    matches = pairs.similar_pairs(cohorts.qualify(attempts, cfg), cfg)
+    matches = closeness.similar_pairs(cohorts.qualify(attempts, cfg), cfg)
     return results.format_results(pairs.resolved_matches(matches), cfg)
 
 

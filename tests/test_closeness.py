@@ -9,6 +9,7 @@ import pytest
 from peerscore.config import SimilarityConfig
 from peerscore.operators import attempts as att
 from peerscore.operators import closeness, cohorts, dimensions, pairs
+from peerscore.plans import similarity
 from tests.helpers import wide_table
 from tests.test_pairs import make_rows
 
@@ -32,6 +33,12 @@ def test_bulk_matches_equal_those_of_the_join(spark, block_rows):
     assert want and sorted(map(repr, closeness.similar_pairs(qualified, cfg).collect())) == want
 
 
+def test_main_job_sends_an_attempt_once_per_block(spark):
+    run = similarity.run(wide_table(spark, make_rows(4, n=20)))
+    plan = run.results._jdf.queryExecution().optimizedPlan().toString()
+    assert "_shifted" not in plan and "FlatMapGroupsInArrow" in plan
+
+
 def named_rows(spark, seed, n=70):
     """Made-up attempts of one cohort, most with the same 13 dimensions, some without a few or with others."""
     rnd, rows = random.Random(seed), []
