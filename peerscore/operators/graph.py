@@ -1,49 +1,61 @@
 """Clusters of people linked by chains of matches within a cohort.
 
-Connected components by minimum-label propagation with pointer jumping: each
-round every person takes the smallest label among itself and its matches,
-then the label of its label. Each round is one join and one grouped
-aggregation; the labels are checkpointed to the shared folder every round so
-the plan stays small and a lost executor only repeats one round.
+Connected components by contraction: each round every person is merged into the first
+person of its neighbourhood, in an order drawn anew each round, and matches within a merged
+group are dropped. People who resemble each other mostly match all of each other, so few
+matches outlive the first round and the later ones are small. Each round is checkpointed to
+the shared folder, so the plan stays small and a lost executor only repeats one round.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscore.config import COHORT
 from peerscore.session import cut_lineage
 
 
+def _merge(links: DataFrame, round_number: int) -> DataFrame:
+    """For every linked ``node`` the first of itself and its neighbours, as ``into``."""
+
+    def place(node: str) -> Column:
+        return F.struct(F.xxhash64(node, F.lit(round_number)).alias("draw"), F.col(node).alias("node"))
+
+    ends = links.select(*COHORT, "a", "b").union(links.select(*COHORT, "b", "a"))
+    first = ends.groupBy(*COHORT, F.col("a").alias("node")).agg(F.min(place("b")).alias("_first"))
+    return first.select(*COHORT, "node", F.least("_first", place("node"))["node"].alias("into"))
+
+
 def match_components(results: DataFrame) -> DataFrame:
-    """One row per matched person: the smallest id of its component and the component size."""
-    edges = cut_lineage(
-        results.select(*COHORT, F.col("user_id").alias("src"), F.col("other_user_id").alias("dst"))
-    )
-    labels = cut_lineage(edges.select(*COHORT, F.col("src").alias("node")).distinct().withColumn("label", F.col("node")))
-    while True:
-        sent = (
-            edges.join(labels.withColumnRenamed("node", "src"), [*COHORT, "src"])
-            .groupBy(*COHORT, F.col("dst").alias("node"))
-            .agg(F.min("label").alias("seen"))
+    """One row per matched person: the smallest id of its component and the component size.
+
+    ``results`` hold every match in both directions.
+    """
+    links = cut_lineage(
+        results.where(F.col("user_id") < F.col("other_user_id")).select(
+            *COHORT, F.col("user_id").alias("a"), F.col("other_user_id").alias("b")
         )
-        stepped = labels.join(sent, [*COHORT, "node"], "left").select(
-            *COHORT, "node", F.col("label").alias("old"), F.least("label", F.coalesce("seen", "label")).alias("label")
+    )
+    rounds = []
+    while not rounds or not links.isEmpty():
+        merged = cut_lineage(_merge(links, len(rounds)))
+        rounds.append(merged)
+        for end in ("a", "b"):
+            links = links.join(merged.withColumnRenamed("node", end), [*COHORT, end]).drop(end).withColumnRenamed("into", end)
+        links = cut_lineage(
+            links.where("a != b").select(*COHORT, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         )
-        parent = stepped.select(*COHORT, F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = stepped.join(parent, [*COHORT, "label"], "left").select(
-            *COHORT, "node", "old", F.least("label", F.coalesce("grand", "label")).alias("label")
+    labels = rounds[0].withColumnRenamed("into", "label")
+    for merged in rounds[1:]:
+        labels = labels.join(merged.withColumnRenamed("node", "label"), [*COHORT, "label"], "left").select(
+            *COHORT, "node", F.coalesce("into", "label").alias("label")
         )
-        # Changed labels are counted while the round is checkpointed, not in a second pass.
-        watch = Observation("round")
-        jumped = cut_lineage(jumped.observe(watch, F.count_if(F.col("label") != F.col("old")).alias("changed")))
-        labels = jumped.select(*COHORT, "node", "label")
-        if watch.get["changed"] == 0:
-            break
-    sizes = labels.groupBy(*COHORT, "label").agg(F.count(F.lit(1)).alias("component_size"))
-    return labels.join(sizes, [*COHORT, "label"]).select(
-        *COHORT, F.col("node").alias("user_id"), F.col("label").alias("component_id"), "component_size"
+    groups = labels.groupBy(*COHORT, "label").agg(
+        F.min("node").alias("component_id"), F.count(F.lit(1)).alias("component_size")
+    )
+    return labels.join(groups, [*COHORT, "label"]).select(
+        *COHORT, F.col("node").alias("user_id"), "component_id", "component_size"
     )
 
 

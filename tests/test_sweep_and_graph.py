@@ -63,3 +63,13 @@ def test_components_match_union_find(spark):
         for node, want in union_find(es).items():
             assert got[(t, node)] == want
     assert len(got) == len(union_find(edges)) + len(union_find(edges[:2]))
+
+
+def test_matches_within_a_cluster_are_handled_once(spark, monkeypatch):
+    people = [f"p{i:02d}" for i in range(30)]
+    rows = [("1", "T", a, b) for a in people for b in people if a != b]
+    df = spark.createDataFrame(rows, "tenant_id string, test_id string, user_id string, other_user_id string")
+    kept, cut = [], graph.cut_lineage
+    monkeypatch.setattr(graph, "cut_lineage", lambda table: kept.append(cut(table)) or kept[-1])
+    assert {(r.component_id, r.component_size) for r in graph.match_components(df).collect()} == {("p00", 30)}
+    assert sum(table.count() for table in kept) <= len(rows) // 2 + 2 * len(people)
