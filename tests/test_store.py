@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from peerscore.operators import store as ops
 from peerscore.plans import upkeep
-from peerscore.session import scratch_path
+from peerscore.session import scratch_path, settings
 from peerscore.sources import store as io
 
 TS = dt.datetime(2026, 1, 1)
@@ -141,6 +141,16 @@ def test_tenant_read_prunes_to_one_salt(spark):
     assert "PartitionFilters: [isnotnull(salt" in plan_of(df)
 
 
+def test_answers_for_one_tenant_come_from_many_tasks(spark):
+    keys = [(f"001_1_T_{u:09d}_{o:09d}", "90.0%") for u in range(20) for o in range(20) if u != o]
+    current = spark.createDataFrame(keys, "row_key string, similarity string")
+    lookups = spark.createDataFrame([(1, "1", None, None)], "request_id long, tenant_id string, test_id string, user_id string")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = ops.lookup_results(current, lookups).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted(r.row_key for r in found) == sorted(k for k, _ in keys)
+    assert len({r.task for r in found}) > 1
+
+
 def test_lookups_read_only_the_salts_of_their_tenants(spark):
     path = scratch_path(spark, "t-store")
     stored = [(f"{i % 256:03d}_{i}_T_a_b", "90.0%") for i in range(100, 140)]
