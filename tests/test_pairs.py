@@ -92,6 +92,17 @@ def test_unblocked_pairs_are_all_pairs(spark):
     assert len({(r.left_key, r.right_key) for r in got}) == len(got)
 
 
+def test_all_pairs_of_a_cohort_are_spread_over_tasks(spark):
+    cfg = SimilarityConfig(tile_rows=3)
+    keys = [f"k{i % 25:02d}" for i in range(40)]  # some keys come twice
+    rows = [(k, f"u{i}", ["8"] * 10) for i, k in enumerate(keys)]
+    qualified = cohorts.qualify(att.attempts(wide_table(spark, rows), cfg), cfg)
+    got = pairs.cohort_pairs(qualified, cfg).withColumn("task", F.spark_partition_id()).collect()
+    want = sorted((a, b, u, v) for a, u, _ in rows for b, v, _ in rows if a < b)
+    assert sorted((r.left_key, r.right_key, r.left_user.strip("*"), r.right_user.strip("*")) for r in got) == want
+    assert len({r.task for r in got}) > 4
+
+
 def test_half_offsets_cover_each_neighbour_once():
     for k in range(4):
         offs = set(pairs.half_offsets(k))
