@@ -269,7 +269,7 @@ def _grouped(documents: DataFrame) -> DataFrame:
     shared = cut_lineage(_shared_cells(_cells(documents)))
     pairs = shared.select(F.col("leader").alias("a"), F.col("node").alias("b")).distinct()
     links = cut_lineage(_linked(pairs, about, documents))
-    links = links.union(_linked(_unconnected(shared, components(links)), about, documents))
+    links = links.union(_linked(_unconnected(shared, components(links), about), about, documents))
     groups = components(links)
     grouped = nodes.join(groups, "node", "left").withColumn("_group", F.coalesce("component", "node"))
     return cut_lineage(grouped.select("doc_id", "text_key", "n_shingles", "_group"))
@@ -328,15 +328,16 @@ def _shared_cells(cells: DataFrame) -> DataFrame:
     )
 
 
-def _unconnected(shared: DataFrame, groups: DataFrame) -> DataFrame:
-    """Pairs of nodes that a cell may link but that lie in different components."""
+def _unconnected(shared: DataFrame, groups: DataFrame, about: DataFrame) -> DataFrame:
+    """Pairs of nodes that a cell may link but that lie in different components.
+
+    Sizes and sketches are compared within the join, so that sets which only share a
+    frequent cell leave no rows, however many they are.
+    """
     placed = shared.join(groups, "node", "left").select("cell", "node", "excess", F.coalesce("component", "node").alias("part"))
     several = placed.groupBy("cell").agg(F.min("part").alias("_a"), F.max("part").alias("_b")).where("_a != _b")
-    placed = cut_lineage(placed.join(several.select("cell"), "cell"))
-    parts = placed.groupBy("cell", "part").agg(F.min("excess").alias("least"))
-    other = parts.withColumnsRenamed({"part": "other", "least": "other_least"})
-    meet = parts.join(other, "cell").where("part < other and least + other_least <= 0").select("cell", "part", "other")
-    left = placed.select("cell", "part", F.col("node").alias("a"), F.col("excess").alias("_a"))
-    right = placed.select("cell", F.col("part").alias("other"), F.col("node").alias("b"), F.col("excess").alias("_b"))
-    pairs = meet.join(left, ["cell", "part"]).join(right, ["cell", "other"])
-    return pairs.where("_a + _b <= 0").select("a", "b").distinct()
+    placed = placed.join(several.select("cell"), "cell").join(about.select("node", "n", "sketch"), "node")
+    placed = cut_lineage(placed.select("cell", "part", "node", "excess", "n", "sketch"))
+    left, right = placed.alias("left"), placed.alias("right")
+    apart = F.expr("left.cell = right.cell and left.part < right.part and left.excess + right.excess <= 0")
+    return left.join(right, apart & _near("left", "right")).select(F.col("left.node").alias("a"), F.col("right.node").alias("b")).distinct()

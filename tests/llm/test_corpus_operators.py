@@ -363,3 +363,20 @@ def test_cells_of_linked_sets_leave_a_reason_to_compare_them():
                 found = [jaccard.offered_cells(np.zeros(len(x), int), x, level, size, np.array([k])) for k in bands]
                 offers.append({int(k): int(e) for _, keys, excess in found for k, e in zip(keys, excess, strict=True)})
             assert any(offers[0][k] + offers[1][k] <= 0 for k in offers[0].keys() & offers[1].keys())
+
+
+def test_texts_that_share_a_frequent_passage_are_no_candidates(documents, monkeypatch):
+    # Made-up texts: each joins three of twelve long passages, so all are put together from frequent parts.
+    passages = [" ".join(f"p{p}w{w}" for w in range(40)) for p in range(12)]
+    chosen = random.Random(5)
+    texts = [" ".join(chosen.sample(passages, 3)) for _ in range(90)]
+    checked, linked = [], jaccard._linked
+
+    def counted(pairs, *others):
+        checked.append(pairs.count())
+        return linked(pairs, *others)
+
+    monkeypatch.setattr(jaccard, "_linked", counted)
+    found = jaccard.jaccard_components(documents(list(enumerate(texts)))).collect()
+    assert len(found) == len(texts)
+    assert checked[1] < len(texts)
